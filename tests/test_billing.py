@@ -1,0 +1,23 @@
+import pytest
+
+from tallybook import jobs
+from tallybook.plans.billing import BILLING_REPORT_SQL
+from tallybook.plans.delivery import DELIVERED_WORK_SQL
+from tallybook.plans.orders import ORDERS_MONTHLY_SQL
+from tests.oracle import assert_same
+
+CASES = [
+    (jobs.billing_report, BILLING_REPORT_SQL),
+    (jobs.delivered_work, DELIVERED_WORK_SQL),
+    (jobs.orders_monthly, ORDERS_MONTHLY_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_reference_sql(spark, sf001, job, sql):
+    assert assert_same(job(spark, sf001), sf001, sql) > 0
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=lambda x: getattr(x, "__name__", "sql"))
+def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
