@@ -1,30 +1,175 @@
 """Runnable jobs: each takes a session and the folder holding the tables as ``<name>.parquet``.
 
 These are the entry points a scheduler calls. Each reads what it needs, runs the plan and
-returns the result DataFrame; jobs that write put their output under the session's shared
-working folder (``spark.checkpoint.dir``).
+returns the result DataFrame; jobs that write put their output in a new folder under the
+session's shared working folder (``spark.checkpoint.dir``) and register new table names.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallybook.operators import sheets as sheet_ops
+from tallybook.operators.stage import stage_materialize
 from tallybook.plans import billing as billing_plans
-from tallybook.plans import delivery, orders
-from tallybook.sources.tables import Tables
+from tallybook.plans import delivery, ingest, orders, views
+from tallybook.schemas import ORDER_FORM_SCHEMA
+from tallybook.session import fresh_name, fresh_path, fresh_suffix
+from tallybook.sources.catalog import drop_table, load_table
+from tallybook.sources.tables import Tables, read_table, table_row_counts
 
 
+def _t(spark: SparkSession, data_dir: str) -> Tables:
+    return Tables(spark, data_dir)
+
+
+# -- the report and its main stages ------------------------------------------------------------
+
 def billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracted allowances vs delivered billable hours for the billed account (1078), cutoff 2024-01-01."""
-    return billing_plans.billing_report(Tables(spark, data_dir))
+    return billing_plans.billing_report(_t(spark, data_dir))
 
 
 def delivered_work(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22-column task-level fact of delivered work, kept as the session stage ``delivered_work``."""
-    from tallybook.operators.stage import stage_materialize
-    return stage_materialize(delivery.delivered_work(Tables(spark, data_dir)), "delivered_work")
+    return stage_materialize(delivery.delivered_work(_t(spark, data_dir)), "delivered_work")
 
 
 def orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order form row expanded to work types and contracted months with monthly allowances."""
-    return orders.orders_monthly(Tables(spark, data_dir).sheets_order_forms)
+    return orders.orders_monthly(_t(spark, data_dir).sheets_order_forms)
+
+
+def stage_materialized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered-work fact registered as stage ``delivered_work``, read back by name."""
+    stage_materialize(delivery.delivered_work(_t(spark, data_dir)), "delivered_work")
+    return spark.table("delivered_work").select(
+        "account_id", "task_id", "created_at", "is_done", "is_approved", "approved_at", "is_billable",
+        "task_type_category", "hours")
+
+
+# -- spreadsheet ingest ------------------------------------------------------------------------
+
+def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sheet_rows")
+
+
+def sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the Users and Order Form tabs of every workbook into new typed tables; per-tab summary."""
+    root = fresh_path(spark, "sheet-ingest")
+    targets = ingest.default_targets(root, suffix="_" + fresh_suffix())
+    return ingest.sheet_ingest(_grid(spark, data_dir), targets)
+
+
+def sheet_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tabs and write, beside the tables, every cell the lenient conversion rejected."""
+    root = fresh_path(spark, "sheet-ingest")
+    targets = ingest.default_targets(root, suffix="_" + fresh_suffix())
+    q = ingest.Target("sheet_quarantine", f"{root}/sheet_quarantine")
+    ingest.sheet_ingest(_grid(spark, data_dir), targets, quarantine=q)
+    return spark.read.parquet(q.location)
+
+
+def billing_report_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest users and order forms from the workbooks, then bill with them."""
+    root = fresh_path(spark, "sheet-ingest")
+    targets = ingest.default_targets(root, suffix="_" + fresh_suffix())
+    ingest.sheet_ingest(_grid(spark, data_dir), targets)
+    users = spark.table(targets["sheets_users"].table)
+    forms = spark.table(targets["sheets_order_forms"].table).where(F.col("account_id").isNotNull())
+    t = _t(spark, data_dir).with_tables(sheets_users=users, sheets_order_forms=forms)
+    return billing_plans.billing_report(t)
+
+
+def sheet_header_locate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheet_ops.locate_headers(_grid(spark, data_dir))
+
+
+def sheet_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = _grid(spark, data_dir)
+    return sheet_ops.extract_ranges(grid, sheet_ops.locate_headers(grid))
+
+
+def sheet_header_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = _grid(spark, data_dir)
+    return sheet_ops.promote_header(grid, sheet_ops.locate_headers(grid, with_names=True))
+
+
+def sheet_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    grid = _grid(spark, data_dir)
+    records = sheet_ops.promote_header(grid, sheet_ops.locate_headers(grid, with_names=True))
+    return sheet_ops.conform_records(records.where(F.col("tab") == "Order Form"), ORDER_FORM_SCHEMA)
+
+
+def sheet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheet_ops.header_drift(sheet_ops.locate_headers(_grid(spark, data_dir), with_names=True))
+
+
+def column_name_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct cell text of the workbooks with the column identifier it would become."""
+    from tallybook.functions.names import sanitize_name
+    cells = _grid(spark, data_dir).select(F.explode("cells").alias("raw")).where(F.col("raw").isNotNull()).distinct()
+    return cells.select("raw", sanitize_name(F.col("raw")).alias("name"))
+
+
+# -- tables ------------------------------------------------------------------------------------
+
+def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_row_counts(_t(spark, data_dir))
+
+
+def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order forms into a new declared table twice (overwrite, not append) and read it back."""
+    name, location = fresh_name("order_forms_load"), fresh_path(spark, "order-forms-load")
+    forms = _t(spark, data_dir).sheets_order_forms
+    load_table(forms, name, ORDER_FORM_SCHEMA, location)
+    return load_table(forms, name, ORDER_FORM_SCHEMA, location)
+
+
+def table_rollback(spark: SparkSession, name: str) -> None:
+    drop_table(spark, name)
+
+
+# -- drill-down views --------------------------------------------------------------------------
+
+def _view(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(_t(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+task_projection = _view(views.task_projection)
+creator_role = _view(views.creator_roles)
+task_status_label = _view(views.task_status_labels)
+effective_done_time = _view(views.effective_done_times)
+truncate_to_day = _view(views.task_days)
+truncate_to_month = _view(views.task_months)
+filter_account = _view(views.account_tasks)
+filter_unmanaged_projects = _view(views.unmanaged_project_tasks)
+filter_excluded_categories = _view(views.billable_category_tasks)
+filter_approval_cutoff = _view(views.cutoff_tasks)
+filter_billable_done = _view(views.billable_done_tasks)
+join_task_dimensions = _view(views.task_dimensions)
+join_user_roles = _view(views.task_user_roles)
+join_polymorphic_key = _view(views.task_responses)
+join_device_rollup = _view(views.task_devices)
+device_listagg = _view(views.response_device_lists)
+unpivot_order_types = _view(views.order_types)
+explode_month_list = _view(views.month_tokens)
+month_list_position = _view(views.month_positions)
+month_list_cap = _view(views.capped_orders_monthly)
+serial_to_date = _view(views.serial_days)
+list_token = _view(views.list_tokens)
+list_count = _view(views.list_counts)
+decimal_divide_round = _view(views.per_term_shares)
+monthly_allowance = _view(views.monthly_allowances)
+lowercase_key = _view(views.category_match_keys)
+delivered_monthly = _view(views.delivered_monthly_view)
+join_ordered_delivered = _view(views.ordered_delivered)
+coalesce_zero_fill = _view(views.zero_filled)
+derived_metric_chain = _view(views.derived_metrics)
+billed_hours_split = _view(views.billed_hours)
+billing_revenue = _view(views.billed_revenue)

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 
 def left_join_nullable(left: DataFrame, right: DataFrame, left_key: str | Column, right_key: str,
-                       spread: str = "id", matchable: Column | None = None) -> DataFrame:
+                       spread: str | Column = "id", matchable: Column | None = None) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key [AND matchable]``, for keys that are often NULL.
 
     A plain sort-merge join hashes every NULL key to the same partition, so a foreign key that is
-    NULL for a third of the rows makes one straggler task. Here rows that cannot match (NULL key,
-    or ``matchable`` not true) join on a separate key space: flag 1 plus the value of ``spread``
-    (a well-distributed column such as the task id). The right side only has flag 0, so those
-    rows never match, as in the plain join, but they spread evenly over the partitions.
-    The right side's key column is consumed by the join and does not appear in the output.
+    NULL for a third of the rows makes one straggler task. Here the equi-join key of a row that
+    cannot match (NULL key, or ``matchable`` not true) is replaced by ``spread``, a
+    well-distributed column such as the task id, and the join condition still requires the row
+    to be matchable. Those rows therefore never match, exactly as in the plain join, but they
+    hash evenly over the partitions. The key stays an equi-join key, so the planner remains free
+    to broadcast a small right side.
     """
     lk = F.col(left_key) if isinstance(left_key, str) else left_key
+    sp = F.col(spread) if isinstance(spread, str) else spread
     can_match = lk.isNotNull() if matchable is None else (lk.isNotNull() & matchable)
-    lhs = left.withColumns({
-        "_jk_none": F.when(can_match, F.lit(0)).otherwise(F.lit(1)),
-        "_jk_key": F.when(can_match, lk.cast("bigint")).otherwise(F.col(spread).cast("bigint")),
-    })
-    rhs = right.withColumn("_jk_key", F.col(right_key).cast("bigint")).drop(right_key).withColumn("_jk_none", F.lit(0))
-    return lhs.join(rhs, on=["_jk_none", "_jk_key"], how="left").drop("_jk_none", "_jk_key")
+    join_key = F.when(can_match, lk.cast("bigint")).otherwise(sp.cast("bigint"))
+    return left.join(right, (join_key == F.col(right_key).cast("bigint")) & can_match, "left")

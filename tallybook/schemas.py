@@ -65,19 +65,9 @@ ORDER_FORM_SCHEMA = TABLE_SCHEMAS["sheets_order_forms"]
 TASK_SCHEMA = TABLE_SCHEMAS["project_tasks"]
 
 
-def table_ddl(schema: T.StructType, widths: dict[str, int] | None = None) -> str:
-    """Column list for CREATE TABLE; ``widths`` declares VARCHAR(n) string columns."""
-    widths = widths or {}
-    cols = []
-    for f in schema.fields:
-        sql_type = f"VARCHAR({widths[f.name]})" if f.name in widths else f.dataType.simpleString().upper()
-        cols.append(f"{f.name} {sql_type}")
-    return ", ".join(cols)
-
-
-# Declared string widths of the loaded sheet tables.
-USERS_WIDTHS = {"user_country": 1000, "user_type": 100, "job_title": 100}
-ORDER_FORM_WIDTHS = {"lookup_months": 1024, "type": 100, "hours_usage": 100}
+def table_ddl(schema: T.StructType) -> str:
+    """Column list for CREATE TABLE."""
+    return ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 # Work types of an order form: (order_type label, included-hours column, rate column, overage-fee column).
 # None marks a measure the form does not carry for that type.

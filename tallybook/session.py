@@ -22,6 +22,7 @@ def build_session(app_name: str = "tallybook", master: str | None = None, shuffl
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -54,9 +55,13 @@ def fresh_path(spark: SparkSession, prefix: str) -> str:
     return os.path.join(work_dir(spark), f"{prefix}-{uuid.uuid4().hex[:12]}")
 
 
+def fresh_suffix() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def fresh_name(prefix: str) -> str:
     """A new, unused catalog name."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+    return f"{prefix}_{fresh_suffix()}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

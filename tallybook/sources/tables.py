@@ -26,6 +26,7 @@ class Tables:
         self.spark = spark
         self.data_dir = data_dir
         self._overrides = dict(overrides or {})
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
@@ -35,7 +36,9 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._overrides:
             return self._overrides[name]
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.data_dir, name)
+        return self._read[name]
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
         return Tables(self.spark, self.data_dir, {**self._overrides, **frames})
