@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallybook.operators import sheets as sheet_ops
 from tallybook.operators.stage import stage_materialize
 from tallybook.plans import billing as billing_plans
-from tallybook.plans import delivery, ingest, orders, views
+from tallybook.plans import analytics, audits, delivery, ingest, models, orders, reports, views
 from tallybook.schemas import ORDER_FORM_SCHEMA
 from tallybook.session import fresh_name, fresh_path, fresh_suffix
 from tallybook.sources.catalog import drop_table, load_table
@@ -173,3 +173,34 @@ coalesce_zero_fill = _view(views.zero_filled)
 derived_metric_chain = _view(views.derived_metrics)
 billed_hours_split = _view(views.billed_hours)
 billing_revenue = _view(views.billed_revenue)
+
+
+# -- reports, audits and analytics -------------------------------------------------------------
+
+
+account_month_statement = _view(reports.account_month_statement)
+top_accounts_by_revenue = _view(reports.top_accounts_by_revenue)
+unbilled_work = _view(reports.unbilled_work)
+unused_allowance = _view(reports.unused_allowance)
+double_billed_months = _view(reports.double_billed_months)
+contract_utilization = _view(reports.contract_utilization)
+contracted_month_islands = _view(reports.contracted_month_islands)
+delivered_hours_by_team = _view(reports.delivered_hours_by_team)
+delivered_hours_by_assignee_country = _view(reports.delivered_hours_by_assignee_country)
+creator_role_mix = _view(reports.creator_role_mix)
+order_form_validation = _view(audits.order_form_validation)
+key_uniqueness_audit = _view(audits.key_uniqueness_audit)
+orphan_task_references = _view(audits.orphan_task_references)
+overdue_tasks = _view(analytics.overdue_tasks)
+open_task_backlog = _view(analytics.open_task_backlog)
+run_delivery_summary = _view(analytics.run_delivery_summary)
+device_usage_summary = _view(analytics.device_usage_summary)
+top_device_descriptions = _view(analytics.top_device_descriptions)
+approx_distinct_tasks_monthly = _view(analytics.approx_distinct_tasks_monthly)
+approval_lag_quantiles = _view(analytics.approval_lag_quantiles)
+task_hours_quantiles = _view(analytics.task_hours_quantiles)
+task_audit_sample = _view(analytics.task_audit_sample)
+hours_outlier_tasks = _view(analytics.hours_outlier_tasks)
+task_hours_model = _view(models.task_hours_model)
+monthly_hours_forecast = _view(models.monthly_hours_forecast)
+overage_risk_model = _view(models.overage_risk_model)
