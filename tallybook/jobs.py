@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallybook.operators import sheets as sheet_ops
 from tallybook.operators.stage import stage_materialize
 from tallybook.plans import billing as billing_plans
-from tallybook.plans import analytics, audits, delivery, ingest, models, orders, reports, views
+from tallybook.plans import analytics, audits, delivery, ingest, models, orders, publish, reports, views
 from tallybook.schemas import ORDER_FORM_SCHEMA
 from tallybook.session import fresh_name, fresh_path, fresh_suffix
 from tallybook.sources.catalog import drop_table, load_table
@@ -204,3 +204,17 @@ hours_outlier_tasks = _view(analytics.hours_outlier_tasks)
 task_hours_model = _view(models.task_hours_model)
 monthly_hours_forecast = _view(models.monthly_hours_forecast)
 overage_risk_model = _view(models.overage_risk_model)
+
+
+# -- publishing and restatement ----------------------------------------------------------------
+
+def billing_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the report into a new month-partitioned table twice (a rerun) and read it back."""
+    path = fresh_path(spark, "billing-report")
+    report = billing_plans.billing_report(_t(spark, data_dir))
+    publish.publish_report(report, path)
+    publish.publish_report(report, path)
+    return publish.read_published(spark, path, report.schema)
+
+
+billing_restatement = _view(publish.billing_restatement)
