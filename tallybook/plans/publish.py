@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.plans.billing import REPORT_COLUMNS, billing_report
+from tallybook.plans.billing import BILLING_REPORT_SQL, REPORT_COLUMNS, billing_report
 from tallybook.schemas import REVENUE, SUM_HOURS
 from tallybook.sources.tables import Tables
 
@@ -58,3 +58,38 @@ def billing_restatement(t: Tables, as_of: str = "2025-07-01 00:00:00") -> DataFr
         (F.col("included_revenue_b") - F.col("included_revenue_a")).cast(REVENUE).alias("included_revenue_change"),
         (F.col("overage_revenue_b") - F.col("overage_revenue_a")).cast(REVENUE).alias("overage_revenue_change"),
     )
+
+
+# Reference SQL (DuckDB dialect). The published table holds exactly one report.
+PUBLISHED_REPORT_SQL = BILLING_REPORT_SQL
+
+_KNOWN_BEFORE = BILLING_REPORT_SQL.replace(
+    "FROM project_tasks\n",
+    "FROM (SELECT * FROM project_tasks WHERE updated_at < TIMESTAMP '2025-07-01 00:00:00') project_tasks\n")
+
+_SUMS = """
+SELECT account_id, month, lower(task_type) AS task_type, SUM(hours_delivered) AS hd, SUM(tasks_delivered) AS td,
+       SUM(included_hours_billed) AS ih, SUM(overage_hours_billed) AS oh, SUM(included_revenue) AS ir,
+       SUM(overage_revenue) AS orv
+FROM ({report}) r GROUP BY 1, 2, 3
+"""
+
+BILLING_RESTATEMENT_SQL = f"""
+WITH a AS ({_SUMS.format(report=_KNOWN_BEFORE)}), b AS ({_SUMS.format(report=BILLING_REPORT_SQL)}),
+j AS (
+    SELECT COALESCE(a.account_id, b.account_id) AS account_id, COALESCE(a.month, b.month) AS month,
+           COALESCE(a.task_type, b.task_type) AS task_type,
+           COALESCE(a.hd, 0) AS hd_a, COALESCE(b.hd, 0) AS hd_b, COALESCE(a.td, 0) AS td_a, COALESCE(b.td, 0) AS td_b,
+           COALESCE(a.ih, 0) AS ih_a, COALESCE(b.ih, 0) AS ih_b, COALESCE(a.oh, 0) AS oh_a, COALESCE(b.oh, 0) AS oh_b,
+           COALESCE(a.ir, 0) AS ir_a, COALESCE(b.ir, 0) AS ir_b, COALESCE(a.orv, 0) AS or_a, COALESCE(b.orv, 0) AS or_b
+    FROM a FULL OUTER JOIN b
+      ON a.account_id = b.account_id AND a.month = b.month AND a.task_type IS NOT DISTINCT FROM b.task_type
+)
+SELECT account_id, month, task_type,
+       CAST(hd_a AS DECIMAL(18,2)) AS hours_delivered_before, CAST(hd_b AS DECIMAL(18,2)) AS hours_delivered_after,
+       CAST(hd_b - hd_a AS DECIMAL(18,2)) AS hours_delivered_change,
+       CAST(ir_b - ir_a AS DECIMAL(28,4)) AS included_revenue_change,
+       CAST(or_b - or_a AS DECIMAL(28,4)) AS overage_revenue_change
+FROM j
+WHERE hd_a <> hd_b OR td_a <> td_b OR ih_a <> ih_b OR oh_a <> oh_b OR ir_a <> ir_b OR or_a <> or_b
+"""

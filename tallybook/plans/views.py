@@ -242,3 +242,4 @@ def billed_hours(t: Tables) -> DataFrame:
 def billed_revenue(t: Tables) -> DataFrame:
     return derive_billing(zero_filled(t)).select("account_id", "month", "task_type", "included_revenue",
                                                  "overage_revenue")
+

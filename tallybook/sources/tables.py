@@ -58,3 +58,9 @@ def table_row_counts(tables: Tables, names: list[str] | None = None) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect): the row count of every billing table.
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}" for name in BILLING_TABLES
+)
