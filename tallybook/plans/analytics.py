@@ -75,10 +75,22 @@ def eligible_tasks(t: Tables) -> DataFrame:
     return keep_billable_done(_tasks(t))
 
 
-def approx_distinct_tasks_monthly(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct billable tasks per account and approval month."""
+def task_sketches_monthly(t: Tables, lg_config_k: int = 12) -> DataFrame:
+    """Per account and approval month, a mergeable HLL sketch of the distinct billable task ids.
+
+    Sketches are small and can be stored; unioning them (``hll_union_agg``) answers distinct
+    counts over any range of months without rereading tasks."""
     return (eligible_tasks(t).groupBy("account_id", truncate_to_month(F.col("approved_at")).alias("approved_month"))
-            .agg(F.approx_count_distinct("id", rsd).alias("approx_tasks")))
+            .agg(F.hll_sketch_agg("id", lg_config_k).alias("sketch")))
+
+
+def approx_distinct_tasks_monthly(t: Tables, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct billable tasks per account and approval month.
+
+    DataSketches HLL with 2^12 registers: small groups are counted exactly (the sketch keeps
+    a list of hashed ids until it fills), large ones with about 1.6% relative standard error."""
+    return task_sketches_monthly(t, lg_config_k).select(
+        "account_id", "approved_month", F.hll_sketch_estimate("sketch").alias("approx_tasks"))
 
 
 def approval_lag_quantiles(t: Tables) -> DataFrame:
