@@ -1,41 +1,41 @@
 """Running monthly delivered hours and task counts from a stream of task versions.
 
-Task versions may arrive in any order. A stateful operator keyed by task id keeps each task's
-latest version (its update time and the group it counts in) and emits the change a newer
-version makes: minus one task and its hours in the old group, plus one in the new group. Older
-versions and exact copies change nothing. The changes of a micro-batch are folded into a
-snapshot of the group totals written per batch id; a batch replayed after a stop recomputes the
-same changes from the same committed state and overwrites the same snapshot, so nothing is
-counted twice.
+Task versions may arrive in any order; a later version of a task (greater ``updated_at``)
+supersedes earlier ones whenever it arrives, and exact copies count once. Each micro-batch:
+
+1. reduces its versions to each task's contribution (account, approval month, category, hours
+   in cents, and whether it counts at all), keeps the newest per task, and compares them with
+   the stored latest versions: a newer version yields minus the old contribution and plus the
+   new one. These changes are written once to a per-batch change log;
+2. merges the versions into the latest-version table (a ``KeyedTable``; idempotent);
+3. folds the logged changes into the group totals, written as a snapshot per batch id.
+
+Each step is keyed by the batch id and committed before the next, so a batch replayed after a
+stop reuses its logged changes instead of recomputing them against already-merged state:
+nothing is lost or counted twice. All of it is DataFrame work: joins and aggregations.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallybook.functions.tasks import truncate_to_month
+from tallybook.operators.versions import latest_versions
 from tallybook.schemas import EXCLUDED_CATEGORIES, SUM_HOURS, TASK_SCHEMA
+from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket
 
-GROUP_KEYS = ["account_id", "delivered_month", "task_type_category"]
+GROUP = ["account_id", "month_day", "task_type_category"]
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()), T.StructField("counted", T.BooleanType()),
-    T.StructField("account_id", T.LongType()), T.StructField("month_day", T.IntegerType()),
-    T.StructField("category", T.StringType()), T.StructField("cents", T.LongType()),
-    T.StructField("has_hours", T.BooleanType()),
-])
-
-DELTA_SCHEMA = T.StructType([
-    T.StructField("account_id", T.LongType()), T.StructField("month_day", T.IntegerType()),
-    T.StructField("task_type_category", T.StringType()), T.StructField("d_tasks", T.LongType()),
-    T.StructField("d_cents", T.LongType()), T.StructField("d_hours_n", T.LongType()),
+CONTRIBUTION_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("version", T.LongType()),
+    T.StructField("counted", T.BooleanType()), T.StructField("account_id", T.LongType()),
+    T.StructField("month_day", T.IntegerType()), T.StructField("task_type_category", T.StringType()),
+    T.StructField("cents", T.LongType()),
 ])
 
 TOTALS_SCHEMA = T.StructType([
@@ -47,11 +47,9 @@ TOTALS_SCHEMA = T.StructType([
 
 def task_contributions(versions: DataFrame, task_types: DataFrame, categories: DataFrame,
                        excluded: Iterable[int] = EXCLUDED_CATEGORIES) -> DataFrame:
-    """Per task version: its version number and, when it counts, its group and hours in cents.
-
-    Joins the (streaming) versions with the static type and category tables."""
+    """Per task version: its version number and, when it counts, its group and hours in cents."""
     types = task_types.select(F.col("id").alias("_type_id"), "task_type_category_id")
-    cats = categories.select(F.col("id").alias("_cat_id"), F.col("title").alias("category"))
+    cats = categories.select(F.col("id").alias("_cat_id"), F.col("title").alias("task_type_category"))
     v = (versions.join(types, F.col("task_type_id") == F.col("_type_id"), "left")
          .join(cats, F.col("task_type_category_id") == F.col("_cat_id"), "left"))
     counted = (F.col("approved_at").isNotNull() & (F.col("is_billable") == 1) & (F.col("is_done") == 1)
@@ -63,68 +61,88 @@ def task_contributions(versions: DataFrame, task_types: DataFrame, categories: D
         F.coalesce(counted, F.lit(False)).alias("counted"),
         "account_id",
         F.unix_date(truncate_to_month(F.col("approved_at"))).alias("month_day"),
-        "category",
+        "task_type_category",
         (F.col("hours") * 100).cast("bigint").alias("cents"),
     )
 
 
-def _deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["version"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and int(newest["version"]) <= int(old[0]):
-        return
-    rows = []
-    if old is not None and old[1]:
-        rows.append((old[2], old[3], old[4], -1, -(old[5] or 0), -1 if old[6] else 0))
-    counted = bool(newest["counted"])
-    cents = None if pd.isna(newest["cents"]) else int(newest["cents"])
-    account = int(newest["account_id"])
-    month = None if pd.isna(newest["month_day"]) else int(newest["month_day"])
-    category = None if pd.isna(newest["category"]) else str(newest["category"])
-    if counted:
-        rows.append((account, month, category, 1, cents or 0, 1 if cents is not None else 0))
-    state.update((int(newest["version"]), counted, account, month, category, cents, cents is not None))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in DELTA_SCHEMA.fields])
+def _signed(c: DataFrame, sign: int) -> DataFrame:
+    return c.where(F.col("counted")).select(
+        *GROUP, F.lit(sign).cast("bigint").alias("tasks"), (F.coalesce("cents", F.lit(0)) * sign).alias("cents"),
+        F.when(F.col("cents").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("hours_n"))
 
 
 class MonthlyTotals:
-    """Group totals as one snapshot per committed micro-batch under ``root``."""
+    """Latest task contributions, per-batch change logs and group-total snapshots under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark, self.root = spark, root
+        self.tasks = KeyedTable(spark, os.path.join(root, "tasks"), CONTRIBUTION_SCHEMA, key="id",
+                                version="version", buckets=buckets)
 
-    def _committed(self, before: int | None = None) -> int | None:
-        path = os.path.join(self.root, "commits")
+    def _path(self, *parts: str) -> str:
+        return os.path.join(self.root, *parts)
+
+    def _marks(self, kind: str) -> DataFrame | None:
         try:
-            commits = self.spark.read.schema("batch_id LONG").parquet(path)
+            return self.spark.read.schema("batch_id LONG").parquet(self._path("commits", kind))
         except Exception as e:
             if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
                 raise
             return None
+
+    def _committed(self, kind: str, before: int | None = None) -> list[int]:
+        """The last committed batch id of ``kind`` (below ``before``), as a 0- or 1-element list."""
+        marks = self._marks(kind)
+        if marks is None:
+            return []
         if before is not None:
-            commits = commits.where(F.col("batch_id") < before)
-        return commits.agg(F.max("batch_id")).first()[0]
-
-    def snapshot(self, batch_id: int | None) -> DataFrame:
-        if batch_id is None:
-            return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.spark.read.schema(TOTALS_SCHEMA).parquet(os.path.join(self.root, "groups", f"v={batch_id}"))
-
-    def fold(self, deltas: DataFrame, batch_id: int) -> None:
-        prev = self.snapshot(self._committed(before=batch_id))
-        d = deltas.select("account_id", "month_day", "task_type_category", F.col("d_tasks").alias("tasks"),
-                          F.col("d_cents").alias("cents"), F.col("d_hours_n").alias("hours_n"))
-        totals = (prev.unionByName(d).groupBy("account_id", "month_day", "task_type_category")
+            marks = marks.where(F.col("batch_id") < before)
+        return [r.batch_id for r in marks.agg(F.max("batch_id").alias("batch_id")).collect() if r.batch_id is not None]
+
+    def _commit(self, kind: str, batch_id: int) -> None:
+        self.spark.createDataFrame([(batch_id,)], "batch_id LONG").write.mode("overwrite").parquet(
+            self._path("commits", kind, f"b={batch_id}"))
+
+    def _is_committed(self, kind: str, batch_id: int) -> bool:
+        marks = self._marks(kind)
+        return marks is not None and not marks.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def _changes(self, contributions: DataFrame) -> DataFrame:
+        new = latest_versions(contributions, "id", "version")
+        new_b = new.withColumn(BUCKET, key_bucket(F.col("id"), self.tasks.buckets))
+        old = (self.tasks.stored().join(new_b.select(BUCKET).distinct(), BUCKET, "left_semi")
+               .join(new.select("id"), "id", "left_semi").drop(BUCKET))
+        pair = new.alias("n").join(old.alias("o"), "id", "left")
+        newer = F.col("o.version").isNull() | (F.col("n.version") > F.col("o.version"))
+        plus = pair.where(newer).select(*[F.col(f"n.{c}").alias(c) for c in CONTRIBUTION_SCHEMA.fieldNames()])
+        minus = pair.where(newer & F.col("o.version").isNotNull()).select(
+            *[F.col(f"o.{c}").alias(c) for c in CONTRIBUTION_SCHEMA.fieldNames()])
+        return (_signed(plus, 1).unionByName(_signed(minus, -1))
+                .groupBy(*GROUP).agg(F.sum("tasks").alias("tasks"), F.sum("cents").alias("cents"),
+                                     F.sum("hours_n").alias("hours_n")))
+
+    def apply(self, contributions: DataFrame, batch_id: int) -> None:
+        """Fold one micro-batch of task contributions into the totals, once."""
+        log = self._path("changes", f"b={batch_id}")
+        if not self._is_committed("changes", batch_id):
+            self._changes(contributions).write.mode("overwrite").parquet(log)
+            self._commit("changes", batch_id)
+        self.tasks.merge(contributions)
+        prev = self._committed("totals", before=batch_id)
+        base = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", f"v={prev[0]}")) if prev
+                else self.spark.createDataFrame([], TOTALS_SCHEMA))
+        changes = self.spark.read.schema(TOTALS_SCHEMA).parquet(log)
+        totals = (base.unionByName(changes).groupBy(*GROUP)
                   .agg(F.sum("tasks").alias("tasks"), F.sum("cents").alias("cents"), F.sum("hours_n").alias("hours_n"))
                   .where(F.col("tasks") != 0))
-        totals.write.mode("overwrite").parquet(os.path.join(self.root, "groups", f"v={batch_id}"))
-        self.spark.createDataFrame([(batch_id,)], "batch_id LONG").write.mode("overwrite").parquet(
-            os.path.join(self.root, "commits", f"b={batch_id}"))
+        totals.write.mode("overwrite").parquet(self._path("totals", f"v={batch_id}"))
+        self._commit("totals", batch_id)
 
     def read(self) -> DataFrame:
-        s = self.snapshot(self._committed())
+        last = self._committed("totals")
+        s = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", f"v={last[0]}")) if last
+             else self.spark.createDataFrame([], TOTALS_SCHEMA))
         return s.select(
             "account_id", F.date_from_unix_date("month_day").alias("delivered_month"), "task_type_category",
             F.col("tasks").alias("tasks_delivered"),
@@ -139,9 +157,7 @@ def start_monthly_stream(spark: SparkSession, source: str, totals: MonthlyTotals
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     contributions = task_contributions(reader.parquet(source), task_types, categories)
-    deltas = contributions.groupBy("id").applyInPandasWithState(
-        _deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    writer = (deltas.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: totals.fold(df, batch_id)))
+    writer = (contributions.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: totals.apply(df, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -37,7 +37,8 @@ class KeyedTable:
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
 
-    def _raw(self) -> DataFrame:
+    def stored(self) -> DataFrame:
+        """The stored rows with their bucket column (empty before the first merge)."""
         try:
             return self.spark.read.schema(self._stored_schema).parquet(self.path)
         except Exception as e:  # a table that was never written reads as empty
@@ -47,7 +48,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, declared columns only."""
-        return self._raw().select(*[f.name for f in self.schema.fields])
+        return self.stored().select(*[f.name for f in self.schema.fields])
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge one batch of versions; returns the distinct keys the batch touched."""
@@ -55,7 +56,7 @@ class KeyedTable:
         new = batch.select(*cols).withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
         touched = new.select(BUCKET).distinct()
         # Semi join on the partition column: only the touched buckets are read.
-        old = self._raw().join(touched, BUCKET, "left_semi")
+        old = self.stored().join(touched, BUCKET, "left_semi")
         merged = latest_versions(old.unionByName(new), self.key, self.version)
         staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
