@@ -185,6 +185,7 @@ unused_allowance = _view(reports.unused_allowance)
 double_billed_months = _view(reports.double_billed_months)
 contract_utilization = _view(reports.contract_utilization)
 contracted_month_islands = _view(reports.contracted_month_islands)
+order_form_overlap_groups = _view(reports.order_form_overlap_groups)
 delivered_hours_by_team = _view(reports.delivered_hours_by_team)
 delivered_hours_by_assignee_country = _view(reports.delivered_hours_by_assignee_country)
 creator_role_mix = _view(reports.creator_role_mix)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.tasks import truncate_to_month
+from tallybook.operators.contracts import explode_month_list
+from tallybook.operators.graph import connected_components
 from tallybook.operators.tasks import keep_billable_done
 from tallybook.plans.billing import billing_report_from
 from tallybook.plans.delivery import delivered_monthly, delivered_work
@@ -127,3 +129,16 @@ def delivered_hours_by_assignee_country(t: Tables) -> DataFrame:
 def creator_role_mix(t: Tables) -> DataFrame:
     return delivered_work(t, None).groupBy("account_id", "creator_role").agg(
         F.count_distinct("task_id").alias("tasks"), F.sum("hours").cast(SUM_HOURS).alias("hours"))
+
+
+def order_form_overlap_groups(t: Tables) -> DataFrame:
+    """Order forms of one account that share a contracted month, directly or through a chain,
+    grouped; each group is named by its smallest form id."""
+    months = explode_month_list(t.sheets_order_forms.select("account_id", "order_form_id", "lookup_months"),
+                                keep=["account_id", "order_form_id"])
+    membership = months.select("order_form_id", "account_id", "order_month")
+    comp = connected_components(membership, "order_form_id", ["account_id", "order_month"])
+    forms = membership.groupBy("order_form_id").agg(F.min("account_id").alias("account_id"))
+    sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return (forms.join(comp, "order_form_id").join(sized, "component")
+            .select("order_form_id", "account_id", F.col("component").alias("group_id"), "group_size"))

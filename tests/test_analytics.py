@@ -130,3 +130,35 @@ def test_billing_report_from_sheets(spark, data):
     want = con.execute(f"SELECT {cols} FROM ({BILLING_REPORT_SQL}) q").fetchall()
     from tests.oracle import rows_of
     assert spark_rows(got) == rows_of(want)
+
+
+def test_overlap_groups_match_union_find(spark, data):
+    """Connected components checked against a plain union-find over the same month sets."""
+    rows = duck(data).execute("""
+        SELECT DISTINCT account_id, order_form_id,
+               date_trunc('month', DATE '1899-12-30' + CAST(trim(tok) AS INTEGER)) AS m
+        FROM sheets_order_forms, unnest(string_split(lookup_months, ',')) AS u(tok)
+        WHERE trim(tok) <> ''""").fetchall()
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent.setdefault(parent[x], parent[x])
+            x = parent[x]
+        return x
+
+    hubs = {}
+    for a, f, m in rows:
+        find(f)
+        if (a, m) in hubs:
+            ra, rb = find(hubs[(a, m)]), find(f)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+        else:
+            hubs[(a, m)] = f
+    members = {}
+    for f in parent:
+        members.setdefault(find(f), []).append(f)
+    want = {f: (min(ms), len(ms)) for ms in members.values() for f in ms}
+    got = {r.order_form_id: (r.group_id, r.group_size) for r in jobs.order_form_overlap_groups(spark, data).collect()}
+    assert got == want
