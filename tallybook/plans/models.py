@@ -31,17 +31,19 @@ def task_hours_model(t: Tables, holdout_mod: int = 10, min_support: int = 30) ->
     """
     tasks = current_tasks(t.project_tasks).select("id", "task_type_id", "foreign_key_type", "account_id", "hours")
     tasks = tasks.withColumn("is_holdout", F.pmod(F.col("id"), F.lit(holdout_mod)) == 0)
-    train = tasks.where(~F.col("is_holdout") & F.col("hours").isNotNull()).withColumn("_all", F.lit(0))
-    scored = tasks.withColumn("_all", F.lit(0))
+    train = tasks.where(~F.col("is_holdout") & F.col("hours").isNotNull())
+    scored = tasks
     preds = []
-    for i, keys in enumerate(HOURS_MODEL_LEVELS + [["_all"]]):
+    for i, keys in enumerate(HOURS_MODEL_LEVELS):
         med = exact_median(train, keys, "hours", f"_m{i}", count_col=f"_n{i}")
         med = med.withColumnsRenamed({k: f"_k{i}_{k}" for k in keys})
         # Keys may be NULL (an unknown origin); they match as values.
         cond = [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys]
         scored = scored.join(med, cond, "left")
-        support = F.lit(True) if keys == ["_all"] else (F.col(f"_n{i}") >= min_support)
-        preds.append(F.when(support, F.col(f"_m{i}")))
+        preds.append(F.when(F.col(f"_n{i}") >= min_support, F.col(f"_m{i}")))
+    # Last resort for unseen types: the median of all training tasks, as a scalar subquery.
+    overall = exact_median(train.withColumn("_all", F.lit(0)), ["_all"], "hours", "_m").select("_m").scalar()
+    preds.append(overall)
     return scored.select(F.col("id").alias("task_id"),
                          F.greatest(F.coalesce(*preds), F.lit(0.0)).alias("predicted_hours"), "is_holdout")
 
