@@ -179,6 +179,8 @@ billing_revenue = _view(views.billed_revenue)
 
 
 account_month_statement = _view(reports.account_month_statement)
+billing_report_all_accounts = _view(reports.billing_report_all_accounts)
+late_approvals = _view(analytics.late_approvals)
 top_accounts_by_revenue = _view(reports.top_accounts_by_revenue)
 unbilled_work = _view(reports.unbilled_work)
 unused_allowance = _view(reports.unused_allowance)

@@ -140,3 +140,15 @@ def hours_outlier_tasks(t: Tables, threshold: float = 5.0) -> DataFrame:
     return (dev.join(mad, "task_type_id")
             .where((F.col("type_mad") > 0) & (F.col("_dev") > threshold * F.col("type_mad")))
             .select(F.col("id").alias("task_id"), "task_type_id", "hours", "type_median", "type_mad"))
+
+
+def late_approvals(t: Tables, min_days: int = 30) -> DataFrame:
+    """Done tasks approved ``min_days`` or more after they were done, per account and approval
+    month. Billing follows the approval month, so late approvals land in months that may have
+    been billed already; this report sizes that restatement risk."""
+    lag = F.datediff(F.col("approved_at").cast("date"), F.col("done_at").cast("date"))
+    late = (_tasks(t).where((F.col("is_done") == 1) & F.col("done_at").isNotNull() & F.col("approved_at").isNotNull())
+            .where(lag >= min_days))
+    return late.groupBy("account_id", truncate_to_month(F.col("approved_at")).alias("approved_month")).agg(
+        F.count(F.lit(1)).alias("late_tasks"), F.coalesce(F.sum("hours"), F.lit(0)).cast(SUM_HOURS).alias("late_hours"),
+        F.max(lag).cast("int").alias("max_lag_days"))

@@ -51,3 +51,13 @@ SELECT dev.id AS task_id, dev.task_type_id, dev.hours, dev.type_median, mad.type
 FROM dev JOIN mad USING (task_type_id)
 WHERE mad.type_mad > 0 AND dev.dev > 5 * mad.type_mad
 """
+
+LATE_APPROVALS_SQL = _T + """
+SELECT account_id, CAST(date_trunc('month', approved_at) AS DATE) AS approved_month, COUNT(*) AS late_tasks,
+       CAST(COALESCE(SUM(hours), 0) AS DECIMAL(18,2)) AS late_hours,
+       CAST(MAX(CAST(approved_at AS DATE) - CAST(done_at AS DATE)) AS INTEGER) AS max_lag_days
+FROM t
+WHERE is_done = 1 AND done_at IS NOT NULL AND approved_at IS NOT NULL
+  AND CAST(approved_at AS DATE) - CAST(done_at AS DATE) >= 30
+GROUP BY 1, 2
+"""

@@ -142,3 +142,8 @@ def order_form_overlap_groups(t: Tables) -> DataFrame:
     sized = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (forms.join(comp, "order_form_id").join(sized, "component")
             .select("order_form_id", "account_id", F.col("component").alias("group_id"), "group_size"))
+
+
+def billing_report_all_accounts(t: Tables) -> DataFrame:
+    """The billing report for every account: the base of statements, utilization and rankings."""
+    return all_accounts_report(t)

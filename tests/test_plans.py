@@ -86,3 +86,10 @@ def test_sort_merge_path_matches_reference(no_broadcast, sf001, name):
     plan = physical_plan(df)
     assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
     assert_same(df, sf001, sql)
+
+
+@pytest.mark.parametrize("name", ["top_accounts_by_revenue", "delivered_work"])
+def test_rank_limits_apply_before_the_shuffle(spark, small, name):
+    plan = physical_plan(getattr(jobs, name)(spark, small))
+    tree = [line for line in plan.splitlines() if not line.startswith("(")]
+    assert sum("WindowGroupLimit" in line for line in tree) >= 2
