@@ -83,26 +83,32 @@ def billing_report_from_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_header_locate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each workbook's Users and Order Form headers start and end (NULL when the anchor is missing)."""
     return sheet_ops.locate_headers(_grid(spark, data_dir))
 
 
 def sheet_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located tab cut to its table: the header row and every later row, limited to the header's
+    columns."""
     grid = _grid(spark, data_dir)
     return sheet_ops.extract_ranges(grid, sheet_ops.locate_headers(grid))
 
 
 def sheet_header_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row below a header as a record mapping sanitized header names to cells."""
     grid = _grid(spark, data_dir)
     return sheet_ops.promote_header(grid, sheet_ops.locate_headers(grid, with_names=True))
 
 
 def sheet_schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order Form records converted leniently to the 21 declared order-form columns."""
     grid = _grid(spark, data_dir)
     records = sheet_ops.promote_header(grid, sheet_ops.locate_headers(grid, with_names=True))
     return sheet_ops.conform_records(records.where(F.col("tab") == "Order Form"), ORDER_FORM_SCHEMA)
 
 
 def sheet_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each tab's header differs from the declared schema: missing, extra and reordered columns."""
     return sheet_ops.header_drift(sheet_ops.locate_headers(_grid(spark, data_dir), with_names=True))
 
 
@@ -116,6 +122,7 @@ def column_name_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- tables ------------------------------------------------------------------------------------
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every billing table read with its declared schema, and its row count."""
     return table_row_counts(_t(spark, data_dir))
 
 
@@ -131,82 +138,323 @@ def table_rollback(spark: SparkSession, name: str) -> None:
     drop_table(spark, name)
 
 
-# -- drill-down views --------------------------------------------------------------------------
-
-def _view(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(_t(spark, data_dir))
-    job.__name__ = fn.__name__
-    job.__doc__ = fn.__doc__
-    return job
-
-
-task_projection = _view(views.task_projection)
-creator_role = _view(views.creator_roles)
-task_status_label = _view(views.task_status_labels)
-effective_done_time = _view(views.effective_done_times)
-truncate_to_day = _view(views.task_days)
-truncate_to_month = _view(views.task_months)
-filter_account = _view(views.account_tasks)
-filter_unmanaged_projects = _view(views.unmanaged_project_tasks)
-filter_excluded_categories = _view(views.billable_category_tasks)
-filter_approval_cutoff = _view(views.cutoff_tasks)
-filter_billable_done = _view(views.billable_done_tasks)
-join_task_dimensions = _view(views.task_dimensions)
-join_user_roles = _view(views.task_user_roles)
-join_polymorphic_key = _view(views.task_responses)
-join_device_rollup = _view(views.task_devices)
-device_listagg = _view(views.response_device_lists)
-unpivot_order_types = _view(views.order_types)
-explode_month_list = _view(views.month_tokens)
-month_list_position = _view(views.month_positions)
-month_list_cap = _view(views.capped_orders_monthly)
-serial_to_date = _view(views.serial_days)
-list_token = _view(views.list_tokens)
-list_count = _view(views.list_counts)
-decimal_divide_round = _view(views.per_term_shares)
-monthly_allowance = _view(views.monthly_allowances)
-lowercase_key = _view(views.category_match_keys)
-delivered_monthly = _view(views.delivered_monthly_view)
-join_ordered_delivered = _view(views.ordered_delivered)
-coalesce_zero_fill = _view(views.zero_filled)
-derived_metric_chain = _view(views.derived_metrics)
-billed_hours_split = _view(views.billed_hours)
-billing_revenue = _view(views.billed_revenue)
-
-
-# -- reports, audits and analytics -------------------------------------------------------------
-
-
-account_month_statement = _view(reports.account_month_statement)
-billing_report_all_accounts = _view(reports.billing_report_all_accounts)
-late_approvals = _view(analytics.late_approvals)
-top_accounts_by_revenue = _view(reports.top_accounts_by_revenue)
-unbilled_work = _view(reports.unbilled_work)
-unused_allowance = _view(reports.unused_allowance)
-double_billed_months = _view(reports.double_billed_months)
-contract_utilization = _view(reports.contract_utilization)
-contracted_month_islands = _view(reports.contracted_month_islands)
-order_form_overlap_groups = _view(reports.order_form_overlap_groups)
-delivered_hours_by_team = _view(reports.delivered_hours_by_team)
-delivered_hours_by_assignee_country = _view(reports.delivered_hours_by_assignee_country)
-creator_role_mix = _view(reports.creator_role_mix)
-order_form_validation = _view(audits.order_form_validation)
-key_uniqueness_audit = _view(audits.key_uniqueness_audit)
-orphan_task_references = _view(audits.orphan_task_references)
-overdue_tasks = _view(analytics.overdue_tasks)
-open_task_backlog = _view(analytics.open_task_backlog)
-run_delivery_summary = _view(analytics.run_delivery_summary)
-device_usage_summary = _view(analytics.device_usage_summary)
-top_device_descriptions = _view(analytics.top_device_descriptions)
-approx_distinct_tasks_monthly = _view(analytics.approx_distinct_tasks_monthly)
-approval_lag_quantiles = _view(analytics.approval_lag_quantiles)
-task_hours_quantiles = _view(analytics.task_hours_quantiles)
-task_audit_sample = _view(analytics.task_audit_sample)
-hours_outlier_tasks = _view(analytics.hours_outlier_tasks)
-task_hours_model = _view(models.task_hours_model)
-monthly_hours_forecast = _view(models.monthly_hours_forecast)
-overage_risk_model = _view(models.overage_risk_model)
+# -- drill-down views, reports and analytics --------------------------------------------------
+
+def task_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current tasks with the fact's task attributes: ids, flags, start and due times, hours, and creation
+    and approval times cut to midnight."""
+    return views.task_projection(_t(spark, data_dir))
+
+
+def creator_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's creator role (TM, TC, EM, TL, Client, Other) from the creator's job title and user type;
+    one row per matching user row."""
+    return views.creator_roles(_t(spark, data_dir))
+
+
+def task_status_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's completion label: allocated but not completed, completed but not approved, or NULL."""
+    return views.task_status_labels(_t(spark, data_dir))
+
+
+def effective_done_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each task's work counts as done: its start for time reports, its done time otherwise."""
+    return views.effective_done_times(_t(spark, data_dir))
+
+
+def truncate_to_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's creation and approval times cut to midnight."""
+    return views.task_days(_t(spark, data_dir))
+
+
+def truncate_to_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's billing month: the first day of its approval month."""
+    return views.task_months(_t(spark, data_dir))
+
+
+def filter_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks of the billed account (1078) that exist in the accounts table."""
+    return views.account_tasks(_t(spark, data_dir))
+
+
+def filter_unmanaged_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks with no project, or whose project exists and is not managed by the user."""
+    return views.unmanaged_project_tasks(_t(spark, data_dir))
+
+
+def filter_excluded_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks whose type has a category outside the internal, other and reimbursement ones (5, 9, 15)."""
+    return views.billable_category_tasks(_t(spark, data_dir))
+
+
+def filter_approval_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks approved on or after 2024-01-01, plus every task marked not approved."""
+    return views.cutoff_tasks(_t(spark, data_dir))
+
+
+def filter_billable_done(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable, done tasks that carry an approval time: the work that is billed."""
+    return views.billable_done_tasks(_t(spark, data_dir))
+
+
+def join_task_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with their tasks and each task's project, type, category and run, plus the account's
+    primary teams."""
+    return views.task_dimensions(_t(spark, data_dir))
+
+
+def join_user_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task with its assignee, approver and creator user records; repeated user ids multiply rows."""
+    return views.task_user_roles(_t(spark, data_dir))
+
+
+def join_polymorphic_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's foreign key resolved to a task-list response, only when its type says so."""
+    return views.task_responses(_t(spark, data_dir))
+
+
+def join_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task's device list, reached through its resolved task-list response."""
+    return views.task_devices(_t(spark, data_dir))
+
+
+def device_listagg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task-list response's distinct devices as one sorted, comma-separated string."""
+    return views.response_device_lists(_t(spark, data_dir))
+
+
+def unpivot_order_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order form row as six rows, one per work type, with that type's hours, rate and fee."""
+    return views.order_types(_t(spark, data_dir))
+
+
+def explode_month_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per non-blank month serial of each order form's list, with its position and month."""
+    return views.month_tokens(_t(spark, data_dir))
+
+
+def month_list_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 0-based position of each non-blank month serial in its list (blank fields keep their places)."""
+    return views.month_positions(_t(spark, data_dir))
+
+
+def month_list_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly contract schedule billing at most the first 50 listed months of each form."""
+    return views.capped_orders_monthly(_t(spark, data_dir))
+
+
+def serial_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct month serial in the order forms with the calendar day it stands for."""
+    return views.serial_days(_t(spark, data_dir))
+
+
+def list_token(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every month list, trimmed, blank fields included."""
+    return views.list_tokens(_t(spark, data_dir))
+
+
+def list_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of months each order form's list covers: the divisor of per-term hours."""
+    return views.list_counts(_t(spark, data_dir))
+
+
+def decimal_divide_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type 2 hours spread evenly over each form's months, rounded to cents."""
+    return views.per_term_shares(_t(spark, data_dir))
+
+
+def monthly_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each form's monthly hour allowance per work type, by its usage mode."""
+    return views.monthly_allowances(_t(spark, data_dir))
+
+
+def lowercase_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each task category's title case-folded, the key contracts and deliveries are matched on."""
+    return views.category_match_keys(_t(spark, data_dir))
+
+
+def delivered_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered billable work of the billed account per approval month and category: distinct tasks and
+    hours."""
+    return views.delivered_monthly_view(_t(spark, data_dir))
+
+
+def join_ordered_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract months matched with delivery groups by account, month and case-folded work type; unmatched
+    rows of both sides kept."""
+    return views.ordered_delivered(_t(spark, data_dir))
+
+
+def coalesce_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matched report rows merged into one set of columns, missing measures as zero."""
+    return views.zero_filled(_t(spark, data_dir))
+
+
+def derived_metric_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report rows with billed hours and, from them, revenue derived in one projection."""
+    return views.derived_metrics(_t(spark, data_dir))
+
+
+def billed_hours_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered hours split into hours the allowance covers and overage hours."""
+    return views.billed_hours(_t(spark, data_dir))
+
+
+def billing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Included and overage revenue of each report row."""
+    return views.billed_revenue(_t(spark, data_dir))
+
+
+def account_month_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly bill across work types, all accounts."""
+    return reports.account_month_statement(_t(spark, data_dir))
+
+
+def billing_report_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The billing report for every account."""
+    return reports.billing_report_all_accounts(_t(spark, data_dir))
+
+
+def top_accounts_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten accounts with the highest billed revenue in each month."""
+    return reports.top_accounts_by_revenue(_t(spark, data_dir))
+
+
+def unbilled_work(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered work that no contract month covers, which is billed as overage at zero revenue."""
+    return reports.unbilled_work(_t(spark, data_dir))
+
+
+def unused_allowance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract months with an allowance but no matching delivered work."""
+    return reports.unused_allowance(_t(spark, data_dir))
+
+
+def double_billed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account months and work types contracted more than once, which bill the same work twice."""
+    return reports.double_billed_months(_t(spark, data_dir))
+
+
+def contract_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each account's allowance per work type delivered work used, over all months."""
+    return reports.contract_utilization(_t(spark, data_dir))
+
+
+def contracted_month_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's contract coverage per work type as runs of consecutive months, exposing gaps."""
+    return reports.contracted_month_islands(_t(spark, data_dir))
+
+
+def order_form_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order forms of one account that share contracted months, directly or through a chain, grouped."""
+    return reports.order_form_overlap_groups(_t(spark, data_dir))
+
+
+def delivered_hours_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable delivered tasks and hours per primary team and approval month."""
+    return reports.delivered_hours_by_team(_t(spark, data_dir))
+
+
+def delivered_hours_by_assignee_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billable delivered tasks and hours per assignee country and approval month."""
+    return reports.delivered_hours_by_assignee_country(_t(spark, data_dir))
+
+
+def creator_role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account's delivered tasks and hours split across creator roles."""
+    return reports.creator_role_mix(_t(spark, data_dir))
+
+
+def order_form_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order forms the report would bill surprisingly: empty or gappy lists, unknown usage, long lists,
+    repeated months, copied rows."""
+    return audits.order_form_validation(_t(spark, data_dir))
+
+
+def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys that occur more than once and would multiply rows in the billing joins."""
+    return audits.key_uniqueness_audit(_t(spark, data_dir))
+
+
+def orphan_task_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Task references that point at no project, type, user, run or task-list response."""
+    return audits.orphan_task_references(_t(spark, data_dir))
+
+
+def overdue_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Done tasks finished after their due time, with the seconds they were late."""
+    return analytics.overdue_tasks(_t(spark, data_dir))
+
+
+def late_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks approved 30 or more days after they were done, per account and approval month."""
+    return analytics.late_approvals(_t(spark, data_dir))
+
+
+def open_task_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open tasks and their planned hours per account and creation month."""
+    return analytics.open_task_backlog(_t(spark, data_dir))
+
+
+def run_delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work delivered in each test run: tasks, done tasks, done hours and accounts."""
+    return analytics.run_delivery_summary(_t(spark, data_dir))
+
+
+def device_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks and hours tested on each device."""
+    return analytics.device_usage_summary(_t(spark, data_dir))
+
+
+def top_device_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten device descriptions used in the most task-list responses."""
+    return analytics.top_device_descriptions(_t(spark, data_dir))
+
+
+def approx_distinct_tasks_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct billable tasks per account and approval month, from mergeable sketches."""
+    return analytics.approx_distinct_tasks_monthly(_t(spark, data_dir))
+
+
+def approval_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the hours from done to approval, per account."""
+    return analytics.approval_lag_quantiles(_t(spark, data_dir))
+
+
+def task_hours_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and 95th percentile of task hours per category."""
+    return analytics.task_hours_quantiles(_t(spark, data_dir))
+
+
+def task_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent audit sample of billable tasks with every account represented."""
+    return analytics.task_audit_sample(_t(spark, data_dir))
+
+
+def hours_outlier_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks whose hours lie far from what is usual for their type (median absolute deviation)."""
+    return analytics.hours_outlier_tasks(_t(spark, data_dir))
+
+
+def task_hours_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted hours for every task from similar training tasks; one task in ten is held out."""
+    return models.task_hours_model(_t(spark, data_dir))
+
+
+def monthly_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next months' delivered billable hours per account and work type, with the allowance and expected
+    overage."""
+    return models.monthly_hours_forecast(_t(spark, data_dir))
+
+
+def overage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk that each contracted account month and work type goes over its allowance."""
+    return models.overage_risk_model(_t(spark, data_dir))
+
+
+def billing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How task versions that arrived after 2025-07-01 change the report, per account, month and work type."""
+    return publish.billing_restatement(_t(spark, data_dir))
 
 
 # -- publishing and restatement ----------------------------------------------------------------
@@ -218,6 +466,3 @@ def billing_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     publish.publish_report(report, path)
     publish.publish_report(report, path)
     return publish.read_published(spark, path, report.schema)
-
-
-billing_restatement = _view(publish.billing_restatement)
