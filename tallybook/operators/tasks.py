@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.tasks import creator_role
@@ -22,11 +22,20 @@ RESPONSE_TYPE = "task_list_response"
 
 # -- filters ---------------------------------------------------------------------------------
 
+def account_filter(account_ids: Iterable[int]) -> Column:
+    return F.col("account_id").isin([int(a) for a in account_ids])
+
+
+def after_cutoff(cutoff: str) -> Column:
+    """Approved at or after the cutoff, or marked not approved (whatever its approval time)."""
+    return (F.col("approved_at") >= F.lit(cutoff).cast("timestamp_ntz")) | (F.col("is_approved") == 0)
+
+
 def filter_accounts(tasks: DataFrame, account_ids: Iterable[int] | None) -> DataFrame:
     """Tasks of the billed accounts; ``None`` keeps every account."""
     if account_ids is None:
         return tasks
-    return tasks.where(F.col("account_id").isin([int(a) for a in account_ids]))
+    return tasks.where(account_filter(account_ids))
 
 
 def keep_existing_accounts(tasks: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -55,7 +64,7 @@ def keep_billable_categories(tasks: DataFrame, task_types: DataFrame, excluded:
 
 def keep_after_cutoff(tasks: DataFrame, cutoff: str) -> DataFrame:
     """Tasks approved at or after the cutoff, plus every task with ``is_approved = 0``."""
-    return tasks.where((F.col("approved_at") >= F.lit(cutoff).cast("timestamp_ntz")) | (F.col("is_approved") == 0))
+    return tasks.where(after_cutoff(cutoff))
 
 
 def keep_billable_done(df: DataFrame, approved_col: str = "approved_at") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -21,3 +21,23 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_at")
 def current_tasks(project_tasks: DataFrame) -> DataFrame:
     """Tasks as they are now: the latest replicated version of every task id."""
     return latest_versions(project_tasks, "id", "updated_at")
+
+
+def latest_versions_where(df: DataFrame, predicate: Column, key: str = "id", version: str = "updated_at") -> DataFrame:
+    """The latest version of each key, kept only when it satisfies ``predicate`` (a condition on
+    the row itself), with less data moved than filtering after ``latest_versions``.
+
+    The latest version number per key comes from a key-only aggregate (two columns, combined
+    map-side). Only rows that satisfy the predicate, which Spark can push into the scan, are
+    joined to it and kept when they carry that latest version. A row that passes the predicate
+    and is the latest version is exactly a latest version that passes it, so the result equals
+    ``latest_versions(df).where(predicate)``; when the predicate is selective, the shuffle of
+    whole rows shrinks to the rows that pass. Exact copies of a version collapse to one row on
+    the join's own partitioning, without another shuffle.
+    """
+    newest = df.groupBy(F.col(key).alias("_lv_key")).agg(F.max(version).alias("_lv_version"))
+    kept = df.where(predicate)
+    # Equality on the key only, so the join output stays partitioned by the key; a row's version
+    # is never above its key's maximum, so ">=" keeps exactly the latest version.
+    joined = kept.join(newest, (F.col(key) == F.col("_lv_key")) & (F.col(version) >= F.col("_lv_version")))
+    return joined.drop("_lv_key", "_lv_version").dropDuplicates([key])

@@ -63,6 +63,7 @@ def no_broadcast(spark):
     old = {k: spark.conf.get(k, None) for k in keys}
     for k in keys:
         spark.conf.set(k, "-1")
+    spark.catalog.clearCache()  # stages cached by earlier tests were planned with broadcasts
     yield spark
     for k, v in old.items():
         if v is None:
@@ -88,7 +89,7 @@ def test_sort_merge_path_matches_reference(no_broadcast, sf001, name):
     assert_same(df, sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["top_accounts_by_revenue", "delivered_work"])
+@pytest.mark.parametrize("name", ["top_accounts_by_revenue", "account_month_statement"])
 def test_rank_limits_apply_before_the_shuffle(spark, small, name):
     plan = physical_plan(getattr(jobs, name)(spark, small))
     tree = [line for line in plan.splitlines() if not line.startswith("(")]
