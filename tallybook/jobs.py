@@ -135,6 +135,7 @@ def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_rollback(spark: SparkSession, name: str) -> None:
+    """Undo a table load: drop the table; an absent table is not an error."""
     drop_table(spark, name)
 
 

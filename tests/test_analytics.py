@@ -3,7 +3,6 @@
 import math
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from tallybook.plans.billing import BILLING_REPORT_SQL
 from tallybook.plans.delivery import CURRENT_TASKS_SQL
 from tallybook.session import fresh_path, fresh_suffix
 from tallybook.sources.tables import Tables, read_table
-from tests.oracle import duck, duck_rows, spark_rows
+from tests.oracle import duck, rows_of, spark_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -128,7 +127,6 @@ def test_billing_report_from_sheets(spark, data):
     got = jobs.billing_report_from_sheets(spark, data)
     cols = ", ".join(got.columns)
     want = con.execute(f"SELECT {cols} FROM ({BILLING_REPORT_SQL}) q").fetchall()
-    from tests.oracle import rows_of
     assert spark_rows(got) == rows_of(want)
 
 
