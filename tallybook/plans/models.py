@@ -12,40 +12,59 @@ from tallybook.operators.versions import current_tasks
 from tallybook.plans.orders import orders_monthly
 from tallybook.sources.tables import Tables
 
-# Backoff levels for the hours model, most specific first.
-HOURS_MODEL_LEVELS = [
-    ["task_type_id", "foreign_key_type", "account_id"],
-    ["task_type_id", "account_id"],
-    ["task_type_id", "foreign_key_type"],
-    ["task_type_id"],
+# Candidate backoff chains for the hours model, each most specific first; the one with the
+# lowest validation error is used. Every chain ends at the task type, then the overall median.
+HOURS_MODEL_CANDIDATES = [
+    [["task_type_id", "foreign_key_type", "account_id"], ["task_type_id", "account_id"], ["task_type_id"]],
+    [["task_type_id", "foreign_key_type"], ["task_type_id"]],
+    [["task_type_id", "assignee_user_type"], ["task_type_id"]],
+    [["task_type_id", "project_id"], ["task_type_id"]],
+    [["task_type_id"]],
 ]
 
 
-def task_hours_model(t: Tables, holdout_mod: int = 10, min_support: int = 30) -> DataFrame:
-    """Predict each task's hours as the median hours of the most specific group of similar
-    training tasks (type, origin, account; backing off to type alone, then to all tasks) that
-    has at least ``min_support`` examples. Medians minimize absolute error; tasks whose id is
-    divisible by ``holdout_mod`` are held out of training and flagged.
-
-    Every level is an exact median computed from a value histogram, so no group is gathered.
-    """
-    tasks = current_tasks(t.project_tasks).select("id", "task_type_id", "foreign_key_type", "account_id", "hours")
-    tasks = tasks.withColumn("is_holdout", F.pmod(F.col("id"), F.lit(holdout_mod)) == 0)
-    train = tasks.where(~F.col("is_holdout") & F.col("hours").isNotNull())
-    scored = tasks
+def _backoff_predict(train: DataFrame, scored: DataFrame, levels: list[list[str]], min_support: int):
+    """Score rows with the median hours of the most specific level with enough training rows."""
     preds = []
-    for i, keys in enumerate(HOURS_MODEL_LEVELS):
+    for i, keys in enumerate(levels):
         med = exact_median(train, keys, "hours", f"_m{i}", count_col=f"_n{i}")
         med = med.withColumnsRenamed({k: f"_k{i}_{k}" for k in keys})
-        # Keys may be NULL (an unknown origin); they match as values.
-        cond = [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys]
-        scored = scored.join(med, cond, "left")
+        # Keys may be NULL (an unknown origin or project); they match as values.
+        scored = scored.join(med, [F.col(k).eqNullSafe(F.col(f"_k{i}_{k}")) for k in keys], "left")
         preds.append(F.when(F.col(f"_n{i}") >= min_support, F.col(f"_m{i}")))
-    # Last resort for unseen types: the median of all training tasks, as a scalar subquery.
+    # Last resort for unseen types: the median of all training rows, as a scalar subquery.
     overall = exact_median(train.withColumn("_all", F.lit(0)), ["_all"], "hours", "_m").select("_m").scalar()
-    preds.append(overall)
-    return scored.select(F.col("id").alias("task_id"),
-                         F.greatest(F.coalesce(*preds), F.lit(0.0)).alias("predicted_hours"), "is_holdout")
+    return scored, F.greatest(F.coalesce(*preds, overall), F.lit(0.0))
+
+
+def task_hours_model(t: Tables, holdout_mod: int = 10, min_support: int = 30, folds: int = 5) -> DataFrame:
+    """Predict each task's hours as the median hours of similar training tasks.
+
+    Similarity is a backoff chain of groupings (type with origin, account, assignee type or
+    project, down to type alone, then all tasks), using the most specific group with at least
+    ``min_support`` training tasks; medians minimize absolute error. The chain is chosen by
+    validation: each candidate is fitted on the training tasks outside one hash fold and scored
+    on that fold, and the best is refitted on all training tasks. Tasks whose id is divisible by
+    ``holdout_mod`` are never trained on and are flagged. Every median is exact, computed from a
+    value histogram, so no group is gathered in one place.
+    """
+    users = t.sheets_users.groupBy(F.col("id").alias("assigned_to_user_id")).agg(
+        F.min("user_type").alias("assignee_user_type"))
+    tasks = (current_tasks(t.project_tasks)
+             .select("id", "task_type_id", "foreign_key_type", "account_id", "project_id", "assigned_to_user_id",
+                     "hours")
+             .join(users, "assigned_to_user_id", "left")
+             .withColumn("is_holdout", F.pmod(F.col("id"), F.lit(holdout_mod)) == 0))
+    train = tasks.where(~F.col("is_holdout") & F.col("hours").isNotNull())
+    in_fold = F.pmod(F.xxhash64("id"), F.lit(folds)) == 0
+    fit, check = train.where(~in_fold), train.where(in_fold)
+    errors = []
+    for levels in HOURS_MODEL_CANDIDATES:
+        scored, pred = _backoff_predict(fit, check, levels, min_support)
+        errors.append(scored.select(F.avg(F.abs(F.col("hours") - pred))).first()[0])
+    best = HOURS_MODEL_CANDIDATES[min(range(len(errors)), key=lambda i: (errors[i] is None, errors[i]))]
+    scored, pred = _backoff_predict(train, tasks, best, min_support)
+    return scored.select(F.col("id").alias("task_id"), pred.alias("predicted_hours"), "is_holdout")
 
 
 def _delivered_history(t: Tables) -> DataFrame:
