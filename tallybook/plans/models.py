@@ -10,6 +10,7 @@ from tallybook.operators.stats import exact_median
 from tallybook.operators.tasks import keep_billable_done
 from tallybook.operators.versions import current_tasks
 from tallybook.plans.orders import orders_monthly
+from tallybook.schemas import EXCLUDED_CATEGORIES
 from tallybook.sources.tables import Tables
 
 # Candidate backoff chains for the hours model, each most specific first; the one with the
@@ -68,8 +69,10 @@ def task_hours_model(t: Tables, holdout_mod: int = 10, min_support: int = 30, fo
 
 
 def _delivered_history(t: Tables) -> DataFrame:
-    """Billable, done, approved hours per account, lower-cased category title and approval month."""
-    types = t.task_types.select(F.col("id").alias("task_type_id"), "task_type_category_id")
+    """Billable, done, approved hours per account, lower-cased category title and approval month,
+    over the categories that are billed."""
+    types = t.task_types.where(~F.col("task_type_category_id").isin(list(EXCLUDED_CATEGORIES))).select(
+        F.col("id").alias("task_type_id"), "task_type_category_id")
     cats = t.task_type_categories.select(F.col("id").alias("task_type_category_id"), "title")
     work = (keep_billable_done(current_tasks(t.project_tasks)).select("account_id", "task_type_id", "approved_at", "hours")
             .join(types, "task_type_id").join(cats, "task_type_category_id"))
@@ -79,29 +82,57 @@ def _delivered_history(t: Tables) -> DataFrame:
             .agg(F.coalesce(F.sum("hours"), F.lit(0)).cast("double").alias("hours")))
 
 
-def monthly_hours_forecast(t: Tables, horizon: int = 3, window: int = 6) -> DataFrame:
+# Forecast methods compared by backtest: name -> trailing months averaged (1 carries the last month).
+FORECAST_METHODS = {"last_month": 1, "mean_3": 3, "mean_6": 6, "mean_12": 12}
+GROUP_KEYS = ["account_id", "type_key"]
+
+
+def _flat_forecast(hist: DataFrame, origin: F.Column, months: int) -> DataFrame:
+    """Per group with history up to ``origin``: mean monthly hours over the ``months`` ending
+    there, months without delivered work counting as zero."""
+    upto = hist.where(F.col("month") <= origin)
+    groups = upto.select(*GROUP_KEYS).distinct()
+    recent = (upto.where(F.col("month") > F.add_months(origin, -months))
+              .groupBy(*GROUP_KEYS).agg((F.sum("hours") / months).alias("forecast_hours")))
+    return groups.join(recent, GROUP_KEYS, "left").select(
+        *GROUP_KEYS, F.coalesce("forecast_hours", F.lit(0.0)).alias("forecast_hours"))
+
+
+def monthly_hours_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months of delivered billable hours per account and work type.
 
-    The forecast is the mean of the trailing ``window`` months before the forecast origin (the
-    last month with delivered work anywhere), counting months without work as zero. Contracted
-    allowance for the forecast month is attached with the overage it implies.
+    The forecast origin is the last month with delivered work anywhere. Candidate methods (last
+    month carried forward, trailing means over 3, 6 or 12 months) are backtested: each forecasts
+    the ``horizon`` months before the origin from the data before them, and the one with the
+    lowest mean absolute error over all groups and months is used. Contracted allowance for each
+    forecast month is attached with the overage it implies.
     """
-    hist = _delivered_history(t)
-    # The forecast origin is a scalar subquery, evaluated once and inlined as a constant.
-    hist = hist.withColumn("_origin", hist.select(F.max("month")).scalar())
-    recent = (hist.where(F.col("month") > F.add_months("_origin", -window))
-              .groupBy("account_id", "type_key", "_origin")
-              .agg((F.sum("hours") / window).alias("forecast_hours")))
-    ahead = recent.select("account_id", "type_key", "forecast_hours",
-                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step"), "_origin")
-    ahead = ahead.withColumn("forecast_month", F.add_months("_origin", F.col("_step")))
+    hist = _delivered_history(t).persist()
+    # One date: the forecast origin, fetched once and used as a constant by every plan below.
+    origin = F.lit(hist.agg(F.max("month")).first()[0]).cast("date")
+    back = F.add_months(origin, -horizon)
+    actual = hist.where((F.col("month") > back) & (F.col("month") <= origin)).select(
+        *GROUP_KEYS, "month", F.col("hours").alias("_actual"))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step")
+    errors = {}
+    for name, months in FORECAST_METHODS.items():
+        f = _flat_forecast(hist, back, months).select(*GROUP_KEYS, "forecast_hours", steps)
+        f = f.withColumn("month", F.add_months(back, F.col("_step")))
+        e = f.join(actual, GROUP_KEYS + ["month"], "left").select(
+            F.avg(F.abs(F.col("forecast_hours") - F.coalesce("_actual", F.lit(0.0)))).alias("mae"))
+        errors[name] = e.first()["mae"]
+    best = min(errors, key=lambda n: (errors[n] is None, errors[n] if errors[n] is not None else 0.0))
+    ahead = _flat_forecast(hist, origin, FORECAST_METHODS[best]).select(*GROUP_KEYS, "forecast_hours", steps)
+    ahead = ahead.withColumn("forecast_month", F.add_months(origin, F.col("_step")))
     allowance = (orders_monthly(t.sheets_order_forms)
-                 .groupBy("account_id", F.lower("order_type").alias("type_key"), F.col("order_month").alias("forecast_month"))
+                 .groupBy("account_id", F.lower("order_type").alias("type_key"),
+                          F.col("order_month").alias("forecast_month"))
                  .agg(F.sum("hours_included_monthly").alias("allowance")))
-    out = ahead.join(allowance, ["account_id", "type_key", "forecast_month"], "left")
-    return out.select("account_id", "type_key", "forecast_month", "forecast_hours", "allowance",
+    out = ahead.join(allowance, GROUP_KEYS + ["forecast_month"], "left")
+    return out.select(*GROUP_KEYS, "forecast_month", "forecast_hours", "allowance",
                       F.greatest(F.col("forecast_hours") - F.coalesce(F.col("allowance").cast("double"), F.lit(0.0)),
-                                 F.lit(0.0)).alias("expected_overage"))
+                                 F.lit(0.0)).alias("expected_overage"),
+                      F.lit(best).alias("method"))
 
 
 def overage_risk_model(t: Tables, window: int = 6) -> DataFrame:
