@@ -160,3 +160,16 @@ def test_overlap_groups_match_union_find(spark, data):
     want = {f: (min(ms), len(ms)) for ms in members.values() for f in ms}
     got = {r.order_form_id: (r.group_id, r.group_size) for r in jobs.order_form_overlap_groups(spark, data).collect()}
     assert got == want
+
+
+def test_overage_risk_separates_months_that_went_over(spark, data):
+    """Scored from earlier months only, contract months that did go over score higher on average."""
+    from tallybook.plans.reports import all_accounts_report
+
+    report = all_accounts_report(Tables(spark, data)).where("hours_included_monthly > 0").select(
+        "account_id", F.col("month").alias("order_month"), F.lower("task_type").alias("k"), "hours_included_monthly",
+        (F.col("overage_hours_billed") > 0).alias("over")).distinct()
+    risk = jobs.overage_risk_model(spark, data).withColumn("k", F.lower("order_type"))
+    means = dict(risk.join(report, ["account_id", "order_month", "k", "hours_included_monthly"])
+                 .groupBy("over").agg(F.avg("risk_score")).collect())
+    assert means[True] > means[False] + 0.2
