@@ -140,18 +140,17 @@ def overage_risk_model(t: Tables, window: int = 6) -> DataFrame:
 
     From the ``window`` months before the contracted month (zero when nothing was delivered):
     mean and standard deviation of monthly delivered hours, then a logistic approximation of
-    P(hours > allowance) under a normal model. Each contract row matches at most ``window``
-    history rows of its own account and type, so the range join stays bounded.
+    P(hours > allowance) under a normal model. Each contract row is expanded to its ``window``
+    prior months and equi-joined on them, so it meets at most ``window`` history rows.
     """
-    hist = _delivered_history(t).withColumnsRenamed({"month": "h_month", "account_id": "h_account",
-                                                     "type_key": "h_type"})
+    hist = _delivered_history(t)
     contracts = (orders_monthly(t.sheets_order_forms).where(F.col("hours_included_monthly") > 0)
                  .select("account_id", "order_month", "order_type", F.lower("order_type").alias("type_key"),
                          "hours_included_monthly").distinct())
-    cond = ((F.col("account_id") == F.col("h_account")) & (F.col("type_key") == F.col("h_type"))
-            & (F.col("h_month") < F.col("order_month"))
-            & (F.col("h_month") >= F.add_months("order_month", -window)))
-    j = contracts.join(hist, cond, "left")
+    # Each contract row expands to exactly its ``window`` prior months, then an equi-join on month.
+    prior = (contracts.withColumn("_back", F.explode(F.sequence(F.lit(1), F.lit(window))))
+             .withColumn("month", F.add_months("order_month", -F.col("_back"))))
+    j = prior.join(hist, ["account_id", "type_key", "month"], "left")
     g = j.groupBy("account_id", "order_month", "order_type", "hours_included_monthly").agg(
         (F.coalesce(F.sum("hours"), F.lit(0.0)) / window).alias("expected_hours"),
         (F.coalesce(F.sum(F.col("hours") * F.col("hours")), F.lit(0.0)) / window).alias("_sq"))

@@ -11,7 +11,6 @@ after a stop, whole or in part, leaves the same fact: nothing is lost or doubled
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +19,9 @@ from pyspark.sql import types as T
 
 from tallybook.plans.delivery import delivered_work
 from tallybook.schemas import DEFAULT_ACCOUNTS, DEFAULT_CUTOFF, EXCLUDED_CATEGORIES, TASK_SCHEMA
+from tallybook.session import ensure_checkpoint_dir
 from tallybook.sources.tables import Tables
-from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket
+from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket, replace_buckets
 
 
 class DeliveredWorkFact:
@@ -53,6 +53,7 @@ class DeliveredWorkFact:
 
     def apply(self, batch: DataFrame) -> None:
         """Bring the fact up to date with one batch of task versions."""
+        ensure_checkpoint_dir(self.spark)
         changed = self.tasks.merge(batch).withColumnRenamed("id", "task_id").withColumn(
             BUCKET, key_bucket(F.col("task_id"), self.buckets))
         latest = self.tasks.read().join(changed.select(F.col("task_id").alias("id")), "id", "left_semi")
@@ -68,11 +69,8 @@ class DeliveredWorkFact:
         markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
                                    if f.name != BUCKET], BUCKET)
         rows = kept.unionByName(fresh.select(*schema.fieldNames())).unionByName(markers)
-        staging = os.path.join(self.fact_path, "_staging", uuid.uuid4().hex)
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.schema(schema).parquet(staging)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.fact_path))
+        # Checkpointed first, so the write does not read the fact it replaces.
+        replace_buckets(rows.checkpoint(), self.fact_path)
 
 
 def apply_stream(spark: SparkSession, source: str, fact: DeliveredWorkFact, checkpoint: str,

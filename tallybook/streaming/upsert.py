@@ -1,22 +1,21 @@
 """A persistent current-state table keyed by id, maintained by merging batches of row versions.
 
 Layout: Parquet partitioned by a hash bucket of the key. A merge rewrites only the buckets the
-batch touches: it reads those buckets (partition pruning), keeps the latest version per key
-over old rows and new, writes the result to a staging folder, then swaps the touched buckets
-in with a dynamic partition overwrite. Latest-version-wins is idempotent, so re-merging a batch,
-or re-running a merge that stopped part-way, leaves the same table.
+batch touches: it reads those buckets (dynamic partition pruning), keeps the latest version per
+key over old rows and new, checkpoints that result to the shared checkpoint folder (so the
+write no longer reads the table it replaces), then swaps the touched buckets in with a dynamic
+partition overwrite. Latest-version-wins is idempotent, so re-merging a batch, or re-running a
+merge that stopped part-way, leaves the same table.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybook.operators.versions import latest_versions
+from tallybook.session import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 
@@ -25,6 +24,13 @@ def key_bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Replace exactly the buckets present in ``rows``; the others stay as they are."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
+     .parquet(path))
+
+
 class KeyedTable:
     """Current state keyed by ``key``: a row is replaced only by a strictly later ``version``."""
 
@@ -53,14 +59,11 @@ class KeyedTable:
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge one batch of versions; returns the distinct keys the batch touched."""
         cols = [f.name for f in self.schema.fields]
+        ensure_checkpoint_dir(self.spark)
         new = batch.select(*cols).withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
         touched = new.select(BUCKET).distinct()
         # Semi join on the partition column: only the touched buckets are read.
         old = self.stored().join(touched, BUCKET, "left_semi")
-        merged = latest_versions(old.unionByName(new), self.key, self.version)
-        staging = os.path.join(self.path, "_staging", uuid.uuid4().hex)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        (self.spark.read.schema(self._stored_schema).parquet(staging)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        merged = latest_versions(old.unionByName(new), self.key, self.version).checkpoint()
+        replace_buckets(merged, self.path)
         return batch.select(self.key).distinct()
