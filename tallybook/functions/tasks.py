@@ -42,3 +42,13 @@ def truncate_to_day(ts: Column) -> Column:
 def truncate_to_month(ts: Column) -> Column:
     """First day of the month, as a date."""
     return F.trunc(ts.cast("date"), "month")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zone-less time, read off its own fields.
+
+    Unlike casts through a zoned timestamp, this never consults the session's time zone, so
+    differences are plain wall-clock differences even across daylight-saving changes."""
+    return (F.unix_date(ts.cast("date")).cast("bigint") * 86_400_000_000
+            + F.hour(ts).cast("bigint") * 3_600_000_000 + F.minute(ts).cast("bigint") * 60_000_000
+            + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("bigint"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.tasks import truncate_to_month
+from tallybook.functions.tasks import epoch_micros, truncate_to_month
 from tallybook.operators.stats import exact_median, hash_uniform
 from tallybook.operators.tasks import keep_billable_done, resolve_response
 from tallybook.operators.versions import current_tasks
@@ -21,11 +21,11 @@ def _tasks(t: Tables) -> DataFrame:
 
 def overdue_tasks(t: Tables) -> DataFrame:
     """Done tasks finished after their due time, with whole seconds late."""
-    late = (F.unix_micros(F.col("done_at").cast("timestamp")) - F.unix_micros(F.col("due_at").cast("timestamp")))
+    late = F.floor((epoch_micros(F.col("done_at")) - epoch_micros(F.col("due_at"))) / 1_000_000)
     return (_tasks(t).where((F.col("is_done") == 1) & F.col("done_at").isNotNull() & F.col("due_at").isNotNull()
                             & (F.col("done_at") > F.col("due_at")))
             .select(F.col("id").alias("task_id"), "account_id", "due_at", "done_at",
-                    F.floor(late / 1_000_000).cast("bigint").alias("late_seconds")))
+                    late.cast("bigint").alias("late_seconds")))
 
 
 def open_task_backlog(t: Tables) -> DataFrame:
@@ -95,8 +95,7 @@ def approx_distinct_tasks_monthly(t: Tables, lg_config_k: int = 12) -> DataFrame
 
 def approval_lag_quantiles(t: Tables) -> DataFrame:
     """Median and 90th percentile of hours from done to approval, per account (approximate)."""
-    lag = ((F.unix_micros(F.col("approved_at").cast("timestamp")) - F.unix_micros(F.col("done_at").cast("timestamp")))
-           / 3.6e9)
+    lag = (epoch_micros(F.col("approved_at")) - epoch_micros(F.col("done_at"))) / 3.6e9
     tasks = _tasks(t).where((F.col("is_approved") == 1) & F.col("done_at").isNotNull()
                             & F.col("approved_at").isNotNull()).select("account_id", lag.alias("lag_hours"))
     q = F.percentile_approx("lag_hours", [0.5, 0.9], PERCENTILE_ACCURACY)

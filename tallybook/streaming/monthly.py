@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybook.functions.tasks import truncate_to_month
+from tallybook.functions.tasks import epoch_micros, truncate_to_month
 from tallybook.operators.versions import latest_versions
 from tallybook.schemas import EXCLUDED_CATEGORIES, SUM_HOURS, TASK_SCHEMA
 from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket
@@ -57,7 +57,7 @@ def task_contributions(versions: DataFrame, task_types: DataFrame, categories: D
                & ~F.col("task_type_category_id").isin(list(excluded)))
     return v.select(
         "id",
-        F.unix_micros(F.col("updated_at").cast("timestamp")).alias("version"),
+        epoch_micros(F.col("updated_at")).alias("version"),
         F.coalesce(counted, F.lit(False)).alias("counted"),
         "account_id",
         F.unix_date(truncate_to_month(F.col("approved_at"))).alias("month_day"),

@@ -94,3 +94,24 @@ def test_rank_limits_apply_before_the_shuffle(spark, small, name):
     plan = physical_plan(getattr(jobs, name)(spark, small))
     tree = [line for line in plan.splitlines() if not line.startswith("(")]
     assert sum("WindowGroupLimit" in line for line in tree) >= 2
+
+
+@pytest.fixture
+def new_york(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.catalog.clearCache()
+    yield spark
+    spark.conf.set("spark.sql.session.timeZone", old)
+    spark.catalog.clearCache()
+
+
+@pytest.mark.parametrize("name", ["overdue_tasks", "truncate_to_day", "truncate_to_month", "billing_report",
+                                  "filter_approval_cutoff", "late_approvals", "effective_done_time"])
+def test_results_do_not_depend_on_session_time_zone(new_york, sf001, name):
+    """Times carry no zone, so a session in another zone (with daylight saving) changes nothing."""
+    from tests.test_reference_sql import CASES
+    from tests.oracle import assert_same
+
+    job, sql = CASES[name]
+    assert_same(job(new_york, sf001), sf001, sql)
