@@ -14,8 +14,14 @@ BLANK = r"(?U)^\s*$"
 
 
 def serial_to_date(serial: Column) -> Column:
-    """Calendar date of a day serial. A non-integer serial fails the cast and so the job."""
-    return F.date_add(F.lit(SERIAL_EPOCH), serial.cast("int"))
+    """Calendar date of a day serial (NULL stays NULL).
+
+    A serial that is not an integer fails the job, naming it, whatever the session's ANSI
+    setting: silently dropping a contracted month would under-bill it."""
+    days = (F.when(serial.isNull(), F.lit(None).cast("int"))
+            .when(serial.rlike(r"^ *[+-]?[0-9]+ *$"), F.trim(serial).cast("int"))
+            .otherwise(F.raise_error(F.concat(F.lit("month serial is not an integer: '"), serial, F.lit("'"))).cast("int")))
+    return F.date_add(F.lit(SERIAL_EPOCH), days)
 
 
 def list_fields(months: Column) -> Column:

@@ -35,7 +35,7 @@ def test_month_list_rules(spark, months, count, emitted):
 
 def test_non_integer_month_token_fails(spark):
     df = spark.createDataFrame([(1, "abc")], "order_form_id long, lookup_months string")
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="not an integer: 'abc'"):
         explode_month_list(df, keep=["order_form_id"]).collect()
 
 
