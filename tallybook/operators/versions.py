@@ -27,17 +27,18 @@ def latest_versions_where(df: DataFrame, predicate: Column, key: str = "id", ver
     """The latest version of each key, kept only when it satisfies ``predicate`` (a condition on
     the row itself), with less data moved than filtering after ``latest_versions``.
 
-    The latest version number per key comes from a key-only aggregate (two columns, combined
-    map-side). Only rows that satisfy the predicate, which Spark can push into the scan, are
-    joined to it and kept when they carry that latest version. A row that passes the predicate
+    Among the rows that satisfy the predicate (a filter Spark can push into the scan), the
+    newest per key is taken with the ranked window, which also drops copies inside each input
+    partition before the shuffle, so even a key with a huge group of copies moves one row per
+    partition. It is kept only if it is the key's latest version overall, which a key-only
+    aggregate of (key, max version) gives, combined map-side. A row that passes the predicate
     and is the latest version is exactly a latest version that passes it, so the result equals
-    ``latest_versions(df).where(predicate)``; when the predicate is selective, the shuffle of
-    whole rows shrinks to the rows that pass. Exact copies of a version collapse to one row on
-    the join's own partitioning, without another shuffle.
+    ``latest_versions(df).where(predicate)``; when the predicate is selective, whole rows move
+    only for the keys that pass.
     """
     newest = df.groupBy(F.col(key).alias("_lv_key")).agg(F.max(version).alias("_lv_version"))
-    kept = df.where(predicate)
-    # Equality on the key only, so the join output stays partitioned by the key; a row's version
-    # is never above its key's maximum, so ">=" keeps exactly the latest version.
-    joined = kept.join(newest, (F.col(key) == F.col("_lv_key")) & (F.col(version) >= F.col("_lv_version")))
-    return joined.drop("_lv_key", "_lv_version").dropDuplicates([key])
+    candidates = latest_versions(df.where(predicate), key, version)
+    # Equality on the key only, so the join reuses the window's partitioning; a version is never
+    # above its key's maximum, so ">=" keeps exactly the latest.
+    joined = candidates.join(newest, (F.col(key) == F.col("_lv_key")) & (F.col(version) >= F.col("_lv_version")))
+    return joined.drop("_lv_key", "_lv_version")
