@@ -86,7 +86,7 @@ SHEET_SPECS = [
     ("Order Form", "Account ID", "sheets_order_forms", ORDER_FORM_SCHEMA),
 ]
 
-# Billing parameters of the original report: the billed account, the approval cutoff and the
+# Default billing parameters: the billed account, the approval cutoff and the
 # task categories never billed (5 Internal, 9 Other, 15 Reimbursement).
 DEFAULT_ACCOUNTS = (1078,)
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
