@@ -1,4 +1,4 @@
-"""Small hand-built billing tables for golden tests."""
+"""Small hand-built billing tables for golden tests; every row they build is made up for the tests."""
 
 from __future__ import annotations
 
