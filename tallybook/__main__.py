@@ -12,6 +12,7 @@ from tallybook.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write its result."""
     names = sorted(n for n, f in vars(jobs).items()
                    if callable(f) and not n.startswith("_") and getattr(f, "__module__", "") == jobs.__name__
                    and f.__code__.co_varnames[:2] == ("spark", "data_dir"))

@@ -39,6 +39,7 @@ def overage_hours(delivered: Column, allowance: Column) -> Column:
 
 
 def included_revenue(included: Column, rate: Column) -> Column:
+    """Revenue of the hours the allowance covers, at the contract rate; not rounded."""
     return (included * rate).cast(REVENUE)
 
 

@@ -23,6 +23,7 @@ RESPONSE_TYPE = "task_list_response"
 # -- filters ---------------------------------------------------------------------------------
 
 def account_filter(account_ids: Iterable[int]) -> Column:
+    """Row condition: the task belongs to one of the billed accounts."""
     return F.col("account_id").isin([int(a) for a in account_ids])
 
 
@@ -88,6 +89,7 @@ def attach_run(tasks: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def response_match(tasks_fk_type: str = "foreign_key_type"):
+    """Row condition: the polymorphic key points at a task-list response (exact type name)."""
     return F.col(tasks_fk_type) == F.lit(RESPONSE_TYPE)
 
 
@@ -120,6 +122,7 @@ def attach_assignee(tasks: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def attach_approver(tasks: DataFrame, users: DataFrame) -> DataFrame:
+    """Approver's user type; one row per matching user row (ids may repeat)."""
     u = users.select(F.col("id").alias("_approver"), F.col("user_type").alias("approver_user_type"))
     return left_join_nullable(tasks, u, "approved_by", "_approver")
 

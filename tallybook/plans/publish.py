@@ -22,6 +22,7 @@ def publish_report(report: DataFrame, path: str) -> None:
 
 
 def read_published(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The published report as one table across all its month partitions."""
     return spark.read.schema(schema).parquet(path).select(*REPORT_COLUMNS)
 
 

@@ -116,17 +116,20 @@ def _billable_work(t: Tables) -> DataFrame:
 
 
 def delivered_hours_by_team(t: Tables) -> DataFrame:
+    """Billable delivered tasks and hours per primary team (verbatim) and approval month."""
     return _billable_work(t).groupBy("team_name", "approved_month").agg(
         F.count_distinct("task_id").alias("tasks"), F.sum("hours").cast(SUM_HOURS).alias("hours"))
 
 
 def delivered_hours_by_assignee_country(t: Tables) -> DataFrame:
+    """Billable delivered tasks and hours per trimmed, lower-cased assignee country and approval month."""
     key = F.lower(F.regexp_replace("assignee_country", r"(?U)^\s+|\s+$", ""))
     return _billable_work(t).groupBy(key.alias("country_key"), "approved_month").agg(
         F.count_distinct("task_id").alias("tasks"), F.sum("hours").cast(SUM_HOURS).alias("hours"))
 
 
 def creator_role_mix(t: Tables) -> DataFrame:
+    """Delivered tasks and hours per account and creator role, all accounts."""
     return delivered_work(t, None).groupBy("account_id", "creator_role").agg(
         F.count_distinct("task_id").alias("tasks"), F.sum("hours").cast(SUM_HOURS).alias("hours"))
 

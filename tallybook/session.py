@@ -58,6 +58,7 @@ def fresh_path(spark: SparkSession, prefix: str) -> str:
 
 
 def fresh_suffix() -> str:
+    """A short random suffix for names that must not collide between runs."""
     return uuid.uuid4().hex[:12]
 
 

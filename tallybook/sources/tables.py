@@ -11,6 +11,7 @@ from tallybook.schemas import BILLING_TABLES, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table's Parquet dataset lives in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -41,6 +42,7 @@ class Tables:
         return self._read[name]
 
     def with_tables(self, **frames: DataFrame) -> "Tables":
+        """The same folder with some tables replaced by given DataFrames."""
         return Tables(self.spark, self.data_dir, {**self._overrides, **frames})
 
 

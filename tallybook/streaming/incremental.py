@@ -25,6 +25,8 @@ from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket, replace_b
 
 
 class DeliveredWorkFact:
+    """The delivered-work fact under ``root``, kept current batch by batch (see the module notes)."""
+
     def __init__(self, spark: SparkSession, root: str, dims: Tables,
                  account_ids: Iterable[int] | None = DEFAULT_ACCOUNTS, cutoff: str = DEFAULT_CUTOFF,
                  excluded: Iterable[int] = EXCLUDED_CATEGORIES, buckets: int = 64):
@@ -48,6 +50,7 @@ class DeliveredWorkFact:
             return self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
+        """The maintained fact, as ``delivered_work`` would compute it now."""
         schema = self._fact_schema()
         return self._fact_raw(schema).where(F.col("task_id").isNotNull()).drop(BUCKET)
 

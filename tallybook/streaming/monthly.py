@@ -140,6 +140,7 @@ class MonthlyTotals:
         self._commit("totals", batch_id)
 
     def read(self) -> DataFrame:
+        """The totals as of the last committed batch."""
         last = self._committed("totals")
         s = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", f"v={last[0]}")) if last
              else self.spark.createDataFrame([], TOTALS_SCHEMA))

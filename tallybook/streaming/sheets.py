@@ -51,6 +51,7 @@ class WorkbookTables:
         self.spark, self.root = spark, root
 
     def path(self, name: str) -> str:
+        """Folder of one stored table."""
         return os.path.join(self.root, name)
 
     def ingest(self, batch: DataFrame) -> None:
@@ -68,11 +69,13 @@ class WorkbookTables:
             _markers(workbooks, SUMMARY_SCHEMA)), self.path("ingest_summary"))
 
     def table(self, name: str) -> DataFrame:
+        """A typed table with its declared columns, as one batch ingest of all workbooks writes it."""
         schema = TABLE_SCHEMAS[name]
         return (self.spark.read.schema(_stored(schema)).parquet(self.path(name))
                 .where(F.col(ROW).isNotNull()).select(*schema.fieldNames()))
 
     def summary(self) -> DataFrame:
+        """One row per workbook and configured tab with its header bounds and record count."""
         return (self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("ingest_summary"))
                 .where(F.col(ROW).isNotNull()).select(*SUMMARY_COLUMNS))
 

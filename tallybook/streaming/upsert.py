@@ -21,6 +21,7 @@ BUCKET = "_bucket"
 
 
 def key_bucket(key: Column, buckets: int) -> Column:
+    """Hash bucket of a key, the partition a row is stored in."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
