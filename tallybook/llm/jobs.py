@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.llm import exact_dedup, mixing
+from tallybook.llm import exact_dedup, mixing, simhash
 from tallybook.llm import quality_rules as rules
 
 
@@ -30,3 +30,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mixture takes from every document."""
     mixed = mixing.mix_sources(documents(spark, data_dir))
     return mixed.select("row.doc_id", "mix.*")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints over 3-word shingles, and the groups linked by at most 3 differing bits."""
+    return simhash.near_duplicate_groups(documents(spark, data_dir), shingle_words=3, most_bits=3)
