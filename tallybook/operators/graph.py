@@ -1,4 +1,4 @@
-"""Connected components of a bipartite membership graph, by iterative label propagation."""
+"""Connected components by contracting links to stars."""
 
 from __future__ import annotations
 
@@ -8,29 +8,39 @@ from pyspark.sql import functions as F
 from tallybook.session import ensure_checkpoint_dir
 
 
-def connected_components(membership: DataFrame, item: str, hub: list[str], max_rounds: int = 1000) -> DataFrame:
-    """Items linked when they share a hub, directly or through a chain: ``(item, component)``.
+def linked_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (``a``, ``b``), named by the smallest node it reaches.
 
-    ``membership`` holds (item, *hub) pairs. Every item starts labelled with itself; each round
-    gives every hub the smallest label among its items and every item the smallest label among
-    its hubs. The labels stop changing after as many rounds as the longest chain, and each
-    component ends labelled with its smallest item. Items are never paired with each other, so
-    a hub holding many items costs one aggregate, not a quadratic number of links. Labels are
-    checkpointed to the shared checkpoint folder each round, which keeps the plan short.
+    Each round links every node's larger neighbours, then its smaller ones, to the smallest node in reach, until
+    only stars are left. The number of rounds grows with the logarithm of the longest chain; there is no limit to
+    them. The links are checkpointed to the shared folder each round, which keeps the plan short.
     """
-    ensure_checkpoint_dir(membership.sparkSession)
-    edges = membership.select(F.col(item).alias("_item"), *[F.col(h) for h in hub]).distinct().checkpoint()
-    labels = edges.select("_item").distinct().withColumn("_label", F.col("_item")).checkpoint()
-    for _ in range(max_rounds):
-        hub_min = edges.join(labels, "_item").groupBy(*hub).agg(F.min("_label").alias("_hub_label"))
-        offered = edges.join(hub_min, hub).groupBy("_item").agg(F.min("_hub_label").alias("_offer"))
-        nxt = (labels.join(offered, "_item", "left")
-               .select("_item", F.least("_label", F.coalesce("_offer", "_label")).alias("_label"),
-                       (F.col("_offer") < F.col("_label")).alias("_moved"))
-               .checkpoint())
-        labels = nxt.select("_item", "_label")
-        if nxt.where(F.col("_moved")).isEmpty():
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        state = edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before:
             break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("_item").alias(item), F.col("_label").alias("component"))
+        before = state
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        outward = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = outward.groupBy("a").agg(F.min("b").alias("least"))
+        inward = outward.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        edges = inward.union(least.select("a", "least")).distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")) \
+        .union(edges.select("b", "b").distinct())
+
+
+def connected_components(membership: DataFrame, item: str, hub: list[str]) -> DataFrame:
+    """Items linked when they share a hub, directly or through a chain: ``(item, component)``.
+
+    ``membership`` holds (item, *hub) pairs. Each hub links its items to the smallest one among them, never to
+    each other, and each component ends named by its smallest item.
+    """
+    pairs = membership.select(F.col(item).alias("a"), *hub).distinct()
+    hubs = pairs.groupBy(*hub).agg(F.min("a").alias("b"))
+    links = linked_components(pairs.join(hubs, hub).select("a", "b"))
+    return pairs.select("a").distinct().join(links, F.col("a") == F.col("node"), "left").select(
+        F.col("a").alias(item), F.coalesce("component", "a").alias("component"))
