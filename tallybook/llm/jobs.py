@@ -7,8 +7,9 @@ and give the operators' results as plain columns and digests that can be compare
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.llm import exact_dedup, mixing, simhash
+from tallybook.llm import bpe, exact_dedup, mixing, simhash
 from tallybook.llm import quality_rules as rules
 
 
@@ -35,3 +36,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints over 3-word shingles, and the groups linked by at most 3 differing bits."""
     return simhash.near_duplicate_groups(documents(spark, data_dir), shingle_words=3, most_bits=3)
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count and digests of every document's token ids and of the text decoded from them."""
+    spec = bpe.read_tokenizer(spark, tokenizer)
+    encoded = bpe.encode_texts(documents(spark, data_dir).select("doc_id", "text"), spec).drop("text")
+    return bpe.decode_texts(encoded, spec).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
