@@ -88,22 +88,20 @@ class Automaton:
     def encode_word(self, word: str) -> bytes:
         """Ids of one pre-split word, as little-endian 32-bit numbers."""
         symbols = "".join(self.bytes[b] for b in word.encode())
-        n, whole = len(symbols), self.ids.get(symbols + self.end)
-        if whole is not None:
-            return np.array([whole], "<u4").tobytes()
-        last, start = [-1] * (n + 1), [0] * (n + 1)  # the path's last token up to each place
-        for i in range(1, n + 1):
-            suffix = self.end if i == n else ""
-            for j in range(max(0, i - self.longest), i):
-                token = self.ids.get(symbols[j:i] + suffix)
-                if token is not None and (j == 0 or (last[j] >= 0 and self.follows(last[j], token))):
-                    last[i], start[i] = token, j
+        n, ids, end, path = len(symbols), self.ids, self.end, []
+        i, top = 0, len(symbols)
+        while i < n:
+            for j in range(top, i, -1):
+                token = ids.get(symbols[i:j] if j < n else symbols[i:] + end)
+                if token is not None and (not path or self.follows(path[-1][0], token)):
+                    path.append((token, i))
+                    i, top = j, min(n, j + self.longest)
                     break
-        path, i = [], n
-        while i:
-            path.append(last[i])
-            i = start[i]
-        return np.array(path[::-1], "<u4").tobytes()
+            else:
+                # A place is reached by one path only, so a dead end is never tried twice.
+                top = i - 1
+                i = path.pop()[1]
+        return b"".join(token.to_bytes(4, "little") for token, _ in path)
 
     def encode(self, text: str) -> bytes:
         out, known = [], self.known

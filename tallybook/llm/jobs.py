@@ -6,10 +6,10 @@ and give the operators' results as plain columns and digests that can be compare
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, exact_dedup, mixing, simhash
+from tallybook.llm import bpe, exact_dedup, language, masked_lm, mixing, quality_model, simhash
 from tallybook.llm import quality_rules as rules
 
 
@@ -17,6 +17,11 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept out of learning: a quarter of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose texts are equal up to white space, and which document of each group stays."""
     return exact_dedup.exact_duplicates(documents(spark, data_dir))
@@ -45,3 +50,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return bpe.decode_texts(encoded, spec).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang")
+    model = language.learn_languages(docs.where(~held_out()))
+    found = language.identify_languages(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def learned_quality(spark: SparkSession, data_dir: str) -> tuple:
+    """The quality model of the labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").where(~held_out())
+    return quality_model.learn_quality(documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    scored = quality_model.score_quality(documents(spark, data_dir).select("doc_id", "text"), learned_quality(spark, data_dir), score_col="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a network trained on the corpus predicts every character of every document from both sides."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return masked_lm.score_texts(docs, masked_lm.learn_network(docs)).drop("text")
