@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, exact_dedup, language, masked_lm, mixing, quality_model, simhash
+from tallybook.llm import bpe, exact_dedup, language, masked_lm, mixing, quality_model, simhash, substring_dedup
 from tallybook.llm import quality_rules as rules
 
 
@@ -76,3 +76,9 @@ def likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a network trained on the corpus predicts every character of every document from both sides."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     return masked_lm.score_texts(docs, masked_lm.learn_network(docs)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document once passages that an earlier document holds are removed."""
+    return substring_dedup.remove_repeated_passages(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

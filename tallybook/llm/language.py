@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.llm.text import map_batches
+from tallybook.llm.text import map_batches, text_groups
 
 #: Texts are parsed in pieces of this many characters; a piece's end also ends a phrase, in every language alike.
 PIECE = 256
@@ -154,9 +154,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         for batch in batches:
-            costs, letters = known.costs([x.as_py() or "" for x in batch.column(text_col)])
             names, scores = [], []
-            for cost, n in zip(costs, letters):
+            for cost, n in (row for group in text_groups(batch.column(text_col)) for row in zip(*known.costs(group))):
                 best = np.argsort(cost, kind="stable")
                 if not n or not len(best):
                     names.append("und")

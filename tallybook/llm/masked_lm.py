@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.llm.text import map_batches
+from tallybook.llm.text import map_batches, text_groups
 
 SIDE = 4  # characters seen on each side
 HIDDEN = 16
 CLASSES = 64
-BLOCK = 16_384  # places worked on at once, so that a block stays in the processor's cache
+BLOCK = 4096  # places worked on at once, so that a block stays in the processor's cache
 
 #: Shapes of the weights: one embedding for each neighbouring place, hidden bias, output, output bias.
 SHAPES = ((2 * SIDE, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -61,28 +61,29 @@ def log_probabilities(network: Network, codes: np.ndarray, places: np.ndarray) -
     embed, bias, output, output_bias = network.weights
     # Neighbours are looked up in pairs, whose embeddings are added once beforehand.
     pairs = [(embed[k][:, None] + embed[k + 1][None]).reshape(-1, HIDDEN) for k in range(0, 2 * SIDE, 2)]
+    pairs[0] += bias
     offsets = _neighbours()[::2]
     joint = codes[:-1].astype(np.int32) * CLASSES + codes[1:]
-    out = np.empty(len(places), np.float32)
+    out, ones = np.empty(len(places), np.float32), np.ones(CLASSES, np.float32)
+    hidden, part, logits = (np.empty((BLOCK, width), np.float32) for width in (HIDDEN, HIDDEN, CLASSES))
     for a in range(0, len(places), BLOCK):
         at = places[a:a + BLOCK]
-        hidden = np.take(pairs[0], joint[at + offsets[0]], axis=0)
+        h, p, z = hidden[:len(at)], part[:len(at)], logits[:len(at)]
+        np.take(pairs[0], joint[at + offsets[0]], axis=0, out=h, mode="clip")
         for table, offset in zip(pairs[1:], offsets[1:]):
-            hidden += np.take(table, joint[at + offset], axis=0)
-        hidden = np.tanh(hidden + bias)
-        logits = hidden @ output
-        logits += output_bias
-        own = logits[np.arange(len(at)), codes[at]]
-        top = logits.max(axis=1)
-        np.exp(np.subtract(logits, top[:, None], out=logits), out=logits)
-        out[a:a + BLOCK] = own - top - np.log(logits.sum(axis=1))
+            np.take(table, joint[at + offset], axis=0, out=p, mode="clip")
+            h += p
+        np.matmul(np.tanh(h, out=h), output, out=z)
+        z += output_bias
+        own = z[np.arange(len(at)), codes[at]]
+        out[a:a + BLOCK] = own - np.log(np.exp(z, out=z) @ ones)
     return out
 
 
 def train(network: Network, codes: np.ndarray, places: np.ndarray, rate: float, batch: int = 512) -> None:
     """Plain gradient steps over the places, in order."""
     embed, bias, output, output_bias = network.weights
-    neighbours = _neighbours()
+    neighbours, one_hot = _neighbours(), np.empty((CLASSES, batch), np.float32)
     for a in range(0, len(places), batch):
         at = places[a:a + batch]
         seen = [codes[at + k] for k in neighbours]
@@ -97,12 +98,13 @@ def train(network: Network, codes: np.ndarray, places: np.ndarray, rate: float,
         output_bias -= error.sum(axis=0)
         bias -= back.sum(axis=0)
         for k, s in enumerate(seen):
-            chosen = np.zeros((CLASSES, len(at)), np.float32)
+            chosen = one_hot[:, :len(at)]
+            chosen.fill(0)
             chosen[s, np.arange(len(at))] = 1
             embed[k] -= chosen @ back
 
 
-def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, every: int = 24, rate: float = 1.0) -> Network:
+def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, every: int = 48, rate: float = 1.0) -> Network:
     """Learns from every text of the corpus: all characters are counted, and each of the ``rounds`` learns from one in
     ``every`` places of every text, other places each time. Null texts add nothing."""
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
@@ -110,9 +112,9 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, ever
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0x110000, np.int64)
         for batch in batches:
-            points = np.frombuffer("".join(x.as_py() for x in batch.column(0)).lower().encode("utf-32-le", "replace"), "<u4")
-            counts = np.bincount(points)
-            total[:len(counts)] += counts
+            for group in text_groups(batch.column(0)):
+                counts = np.bincount(np.frombuffer("".join(group).lower().encode("utf-32-le", "replace"), "<u4"))
+                total[:len(counts)] += counts
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["point", "n"])
 
@@ -126,10 +128,11 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, ever
         def learned(batches: Iterator[pa.RecordBatch], turn: int = turn, step: float = step) -> Iterator[pa.RecordBatch]:
             own, n = Network(shared.value.alphabet, [w.copy() for w in shared.value.weights]), 0
             for batch in batches:
-                codes, places, _ = own.classes([x.as_py() for x in batch.column(0)])
-                places = np.random.default_rng(turn).permutation(places[turn * every // rounds::every])
-                train(own, codes, places, step)
-                n += len(places)
+                for group in text_groups(batch.column(0)):
+                    codes, places, _ = own.classes(group)
+                    places = np.random.default_rng(turn).permutation(places[turn * every // rounds::every])
+                    train(own, codes, places, step)
+                    n += len(places)
             if n:
                 flat = np.concatenate([w.ravel() for w in own.weights]).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat * n), pa.array(np.full(len(flat), n))],
@@ -140,6 +143,9 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, ever
         if len(means):
             ends = np.cumsum([int(np.prod(s)) for s in SHAPES])
             network = Network(network.alphabet, [w.reshape(s).copy() for w, s in zip(np.split(means, ends[:-1]), SHAPES)])
+            # Bounded weights keep every exponential within range.
+            np.clip(network.weights[2], -4, 4, out=network.weights[2])
+            np.clip(network.weights[3], -16, 16, out=network.weights[3])
     return network
 
 
@@ -151,9 +157,12 @@ def score_texts(docs: DataFrame, network: Network, text_col: str = "text") -> Da
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes, places, owner = shared.value.classes([x.as_py() or "" for x in batch.column(text_col)])
-            logs = log_probabilities(shared.value, codes, places)
-            sizes, sums = np.bincount(owner, minlength=batch.num_rows), np.bincount(owner, logs, batch.num_rows)
+            parts = []
+            for group in text_groups(batch.column(text_col)):
+                codes, places, owner = shared.value.classes(group)
+                logs = log_probabilities(shared.value, codes, places)
+                parts.append((np.bincount(owner, minlength=len(group)), np.bincount(owner, logs, len(group))))
+            sizes, sums = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros(0))
             new = [pa.array(sizes), pa.array(sums), pa.array(sums / np.maximum(sizes, 1))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new],
                                              [*batch.schema.names, "n_tokens", "log_likelihood", "mean_log_likelihood"])

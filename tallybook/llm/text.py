@@ -35,3 +35,18 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
     """``mapInArrow`` with batches small enough for long texts."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return df.mapInArrow(task, schema)
+
+
+def text_groups(column: pa.Array, characters: int = 250_000) -> Iterator[list[str]]:
+    """The texts of a column, null as empty, in groups of about so many characters: arrays over a group stay small
+    enough for memory to be used again instead of being asked for anew."""
+    group, size = [], 0
+    for value in column:
+        text = value.as_py() or ""
+        group.append(text)
+        size += len(text)
+        if size >= characters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
