@@ -172,17 +172,18 @@ def _by_bucket(rows: Iterator[dict]) -> Iterator[list[dict]]:
         yield held
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = 1 << 21,
-                             bucket_bytes: int = 1 << 24) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = 1 << 20,
+                             bucket_bytes: int = 1 << 23) -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (the bytes
     that stay) and ``removed`` (start and end of every removed run).
 
     Texts are taken as UTF-8 bytes, null as empty; strings are judged on the input. Rows that repeat an id count as one
     document for that test, so they never remove each other. Ids must be whole numbers; other columns are ignored.
     """
-    chunks = _packed(docs, id_col, text_col, chunk_bytes)
-    total = chunks.agg(F.sum("size")).first()[0] or 0
+    packed = _packed(docs, id_col, text_col, chunk_bytes)
+    total = packed.agg(F.sum("size")).first()[0] or 0
     buckets = max(8, -(-total // bucket_bytes))
+    chunks = packed.repartition(buckets, "chunk")  # a set number, as the work is far more than the packed bytes tell
     cuts = (np.arange(1, buckets) * (2**NAME_BITS // buckets)).astype(np.uint64)
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,10 +278,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     def exchanged(rows: DataFrame, answer) -> DataFrame:
         """Sends messages to their buckets and gathers the answers for each chunk."""
-        replies = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "chunk").mapInArrow(answer, message)
+        replies = map_batches(rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "chunk"), answer, message)
         return replies.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "value")).alias("replies"))
 
-    names = exchanged(chunks.select("chunk", "ids", "sizes", "text").mapInArrow(sampled, message), named)
-    strings = exchanged(chunks.join(names, "chunk").select("chunk", "ids", "sizes", "text", "replies").mapInArrow(remaining, message), compared)
-    return chunks.join(strings, "chunk", "left").select("chunk", "ids", "sizes", "text", "replies").mapInArrow(
-        kept, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, removed array<array<bigint>>").withColumnRenamed("id", id_col)
+    names = exchanged(map_batches(packed.select("chunk", "ids", "sizes", "text"), sampled, message), named)
+    told = ("chunk", "ids", "sizes", "text", "replies")
+    strings = exchanged(map_batches(chunks.join(names, "chunk").select(*told), remaining, message), compared)
+    return map_batches(chunks.join(strings, "chunk", "left").select(*told), kept, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
+                       "kept binary, removed array<array<bigint>>").withColumnRenamed("id", id_col)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,11 +32,24 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def keep_freed_memory() -> None:
+    """Lets this worker use freed arrays of up to 32 MB again, where the C library can be told so; asking the system
+    for fresh pages would take longer than the work done on them."""
+    tune = getattr(ctypes.CDLL(None), "mallopt", None)
+    if tune:
+        tune(-3, 32 << 20)  # M_MMAP_THRESHOLD
+        tune(-1, 1 << 29)  # M_TRIM_THRESHOLD
+
+
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with batches small enough for long texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
+        yield from task(batches)
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return df.mapInArrow(task, schema)
+    return df.mapInArrow(run, schema)
 
 
 def text_groups(column: pa.Array, characters: int = 250_000) -> Iterator[list[str]]:
