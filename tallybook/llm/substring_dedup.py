@@ -10,7 +10,7 @@ A byte is removed if it lies in a 50-byte string that also starts in a document
    hold no shared name are done. A name already reaches the remaining 30 bytes from any string that holds it, so no
    second level of names is needed at this depth.
 3. *Remaining suffixes.* What is left is merged: runs of strings go, with their text, to where every equal string
-   must go too (by the smallest hash of their 12-byte parts), are sorted there, and neighbours are compared in full.
+   must go too (by the smallest hash of their 8-byte parts), are sorted there, and neighbours are compared in full.
 
 Texts are packed into chunks of documents; chunks send each tuple once, so a passage with very many copies costs one
 entry a chunk. ``chunk_bytes`` and ``bucket_bytes`` should grow with the corpus, as every chunk writes to every bucket.
@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from tallybook.llm.text import map_batches, whole_text
 from tallybook.session import fresh_path
 
-LENGTH, PERIOD, TUPLE, PART = 50, 31, 20, 12
+LENGTH, PERIOD, TUPLE, PART = 50, 31, 20, 8
 #: Every difference modulo 31 occurs between two of these.
 COVER = (1, 5, 11, 24, 25, 27)
 #: Bits of a tuple's hash that are sorted. A chance match only leaves a string for the full comparison.
-NAME_BITS = 42
+NAME_BITS = 40
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -105,7 +105,7 @@ class Chunk:
         ends = np.repeat(self.starts + self.sizes, self.sizes)
         open_ = (np.cumsum(marks[:-1]) > 0) & (np.arange(self.n) + LENGTH <= ends)
         loads = _loads(self.text)
-        smallest, width, span = _mixed(loads[:self.n], loads[PART - 8:self.n + PART - 8]), 1, LENGTH - PART + 1
+        smallest, width, span = _mixed(loads[:self.n]), 1, LENGTH - PART + 1
         while width * 2 <= span:
             smallest[:-width] = np.minimum(smallest[:-width], smallest[width:])
             width *= 2
@@ -173,7 +173,7 @@ def _by_bucket(rows: Iterator[dict]) -> Iterator[list[dict]]:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", chunk_bytes: int = 1 << 20,
-                             bucket_bytes: int = 1 << 23) -> DataFrame:
+                             bucket_bytes: int = 1 << 22) -> DataFrame:
     """One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs), ``kept`` (the bytes
     that stay) and ``removed`` (start and end of every removed run).
 

@@ -38,7 +38,7 @@ def keep_freed_memory() -> None:
     tune = getattr(ctypes.CDLL(None), "mallopt", None)
     if tune:
         tune(-3, 32 << 20)  # M_MMAP_THRESHOLD
-        tune(-1, 1 << 29)  # M_TRIM_THRESHOLD
+        tune(-1, 1 << 27)  # M_TRIM_THRESHOLD
 
 
 def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
