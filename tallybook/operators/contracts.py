@@ -47,7 +47,7 @@ def explode_month_list(forms: DataFrame, keep: list[str] | None = None, max_mont
         list_count(F.col("lookup_months")).alias("month_count"),
         F.posexplode(list_fields(F.col("lookup_months"))).alias("_pos0", "_field"),
     )
-    out = out.withColumn("token", F.trim("_field")).where(F.col("token") != "")
+    out = out.withColumn("token", F.trim("_field")).where(~F.col("token").rlike(r"^\s*$"))
     if max_months is not None:
         out = out.where(F.col("_pos0") < F.lit(max_months))
     return out.withColumns({

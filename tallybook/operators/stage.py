@@ -11,8 +11,9 @@ def stage_materialize(df: DataFrame, name: str, storage: StorageLevel = StorageL
 
     The cache is filled by the first action and reused by every later plan over the view.
     Blocks lost with an executor are recomputed from lineage; memory pressure spills to disk.
-    Persisting the same plan again reuses the existing cache entry.
+    Materializing again computes the stage anew, so it follows tables that have changed since.
     """
+    df.unpersist()  # a cache entry is found by its plan, whatever the files now hold
     df = df.persist(storage)
     df.createOrReplaceTempView(name)
     return df

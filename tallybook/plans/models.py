@@ -11,6 +11,7 @@ from tallybook.operators.tasks import keep_billable_done
 from tallybook.operators.versions import current_tasks
 from tallybook.plans.orders import orders_monthly
 from tallybook.schemas import EXCLUDED_CATEGORIES
+from tallybook.session import ensure_checkpoint_dir
 from tallybook.sources.tables import Tables
 
 # Candidate backoff chains for the hours model, each most specific first; the one with the
@@ -107,7 +108,9 @@ def monthly_hours_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     lowest mean absolute error over all groups and months is used. Contracted allowance for each
     forecast month is attached with the overage it implies.
     """
-    hist = _delivered_history(t).persist()
+    hist = _delivered_history(t)
+    ensure_checkpoint_dir(hist.sparkSession)
+    hist = hist.checkpoint()
     # One date: the forecast origin, fetched once and used as a constant by every plan below.
     origin = F.lit(hist.agg(F.max("month")).first()[0]).cast("date")
     back = F.add_months(origin, -horizon)
