@@ -283,6 +283,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     names = exchanged(map_batches(packed.select("chunk", "ids", "sizes", "text"), sampled, message), named)
     told = ("chunk", "ids", "sizes", "text", "replies")
-    strings = exchanged(map_batches(chunks.join(names, "chunk").select(*told), remaining, message), compared)
+    # Both joins keep every chunk, so that they share one shuffle of the texts.
+    strings = exchanged(map_batches(chunks.join(names, "chunk", "left").select(*told), remaining, message), compared)
     return map_batches(chunks.join(strings, "chunk", "left").select(*told), kept, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
                        "kept binary, removed array<array<bigint>>").withColumnRenamed("id", id_col)
