@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.tasks import truncate_to_month
 from tallybook.operators.stats import exact_median
-from tallybook.operators.tasks import keep_billable_done
+from tallybook.operators.tasks import attach_category, keep_billable_done
 from tallybook.operators.versions import current_tasks
+from tallybook.plans.delivery import billable_tasks
 from tallybook.plans.orders import orders_monthly
-from tallybook.schemas import EXCLUDED_CATEGORIES
 from tallybook.session import ensure_checkpoint_dir
 from tallybook.sources.tables import Tables
 
@@ -70,17 +70,22 @@ def task_hours_model(t: Tables, holdout_mod: int = 10, min_support: int = 30, fo
 
 
 def _delivered_history(t: Tables) -> DataFrame:
-    """Billable, done, approved hours per account, lower-cased category title and approval month,
-    over the categories that are billed."""
-    types = t.task_types.where(~F.col("task_type_category_id").isin(list(EXCLUDED_CATEGORIES))).select(
-        F.col("id").alias("task_type_id"), "task_type_category_id")
-    cats = t.task_type_categories.select(F.col("id").alias("task_type_category_id"), "title")
-    work = (keep_billable_done(current_tasks(t.project_tasks)).select("account_id", "task_type_id", "approved_at", "hours")
-            .join(types, "task_type_id").join(cats, "task_type_category_id"))
-    return (work.where(F.col("title").isNotNull())
-            .groupBy("account_id", F.lower("title").alias("type_key"),
+    """Hours that the report bills, over all accounts, per account, lower-cased category title and approval month."""
+    work = attach_category(keep_billable_done(billable_tasks(t, account_ids=None)), t.task_type_categories)
+    hist = (work.where(F.col("task_type_category").isNotNull())
+            .groupBy("account_id", F.lower("task_type_category").alias("type_key"),
                      truncate_to_month(F.col("approved_at")).alias("month"))
             .agg(F.coalesce(F.sum("hours"), F.lit(0)).cast("double").alias("hours")))
+    ensure_checkpoint_dir(hist.sparkSession)
+    return hist.checkpoint()
+
+
+def _last_complete_month(hist: DataFrame) -> Column:
+    """The last month with at least half the hours of a usual month (the median over all months). Later months still
+    wait for most of their approvals."""
+    months = hist.groupBy("month").agg(F.sum("hours").alias("hours"))
+    usual = months.agg(F.median("hours")).first()[0] or 0.0
+    return F.lit(months.where(F.col("hours") >= usual / 2).agg(F.max("month")).first()[0]).cast("date")
 
 
 # Forecast methods compared by backtest: name -> trailing months averaged (1 carries the last month).
@@ -88,7 +93,7 @@ FORECAST_METHODS = {"last_month": 1, "mean_3": 3, "mean_6": 6, "mean_12": 12}
 GROUP_KEYS = ["account_id", "type_key"]
 
 
-def _flat_forecast(hist: DataFrame, origin: F.Column, months: int) -> DataFrame:
+def _flat_forecast(hist: DataFrame, origin: Column, months: int) -> DataFrame:
     """Per group with history up to ``origin``: mean monthly hours over the ``months`` ending
     there, months without delivered work counting as zero."""
     upto = hist.where(F.col("month") <= origin)
@@ -102,17 +107,14 @@ def _flat_forecast(hist: DataFrame, origin: F.Column, months: int) -> DataFrame:
 def monthly_hours_forecast(t: Tables, horizon: int = 3) -> DataFrame:
     """Next ``horizon`` months of delivered billable hours per account and work type.
 
-    The forecast origin is the last month with delivered work anywhere. Candidate methods (last
+    The forecast starts after the last complete month. Candidate methods (last
     month carried forward, trailing means over 3, 6 or 12 months) are backtested: each forecasts
     the ``horizon`` months before the origin from the data before them, and the one with the
     lowest mean absolute error over all groups and months is used. Contracted allowance for each
     forecast month is attached with the overage it implies.
     """
     hist = _delivered_history(t)
-    ensure_checkpoint_dir(hist.sparkSession)
-    hist = hist.checkpoint()
-    # One date: the forecast origin, fetched once and used as a constant by every plan below.
-    origin = F.lit(hist.agg(F.max("month")).first()[0]).cast("date")
+    origin = _last_complete_month(hist)
     back = F.add_months(origin, -horizon)
     actual = hist.where((F.col("month") > back) & (F.col("month") <= origin)).select(
         *GROUP_KEYS, "month", F.col("hours").alias("_actual"))
@@ -141,7 +143,8 @@ def monthly_hours_forecast(t: Tables, horizon: int = 3) -> DataFrame:
 def overage_risk_model(t: Tables, window: int = 6) -> DataFrame:
     """Risk score in [0, 1] that a contracted account month and work type goes over its allowance.
 
-    From the ``window`` months before the contracted month (zero when nothing was delivered):
+    From the ``window`` months before the contracted month (zero when nothing was delivered), or the last complete
+    months when the contracted month lies beyond them:
     mean and standard deviation of monthly delivered hours, then a logistic approximation of
     P(hours > allowance) under a normal model. Each contract row is expanded to its ``window``
     prior months and equi-joined on them, so it meets at most ``window`` history rows.
@@ -150,9 +153,10 @@ def overage_risk_model(t: Tables, window: int = 6) -> DataFrame:
     contracts = (orders_monthly(t.sheets_order_forms).where(F.col("hours_included_monthly") > 0)
                  .select("account_id", "order_month", "order_type", F.lower("order_type").alias("type_key"),
                          "hours_included_monthly").distinct())
+    beyond = F.add_months(_last_complete_month(hist), 1)
     # Each contract row expands to exactly its ``window`` prior months, then an equi-join on month.
     prior = (contracts.withColumn("_back", F.explode(F.sequence(F.lit(1), F.lit(window))))
-             .withColumn("month", F.add_months("order_month", -F.col("_back"))))
+             .withColumn("month", F.add_months(F.least("order_month", beyond), -F.col("_back"))))
     j = prior.join(hist, ["account_id", "type_key", "month"], "left")
     g = j.groupBy("account_id", "order_month", "order_type", "hours_included_monthly").agg(
         (F.coalesce(F.sum("hours"), F.lit(0.0)) / window).alias("expected_hours"),

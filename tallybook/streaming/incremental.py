@@ -1,11 +1,9 @@
 """The delivered-work fact kept current as task versions arrive, recomputing only changed tasks.
 
-State lives in two persistent tables under one root: the latest version of every task seen
-(``KeyedTable``) and the fact itself, partitioned by a hash bucket of the task id. Applying a
-batch merges its versions, recomputes the fact rows of just the tasks it touched (from their
-latest versions and the fixed dimension tables), and swaps in the touched fact buckets with
-their other tasks' rows unchanged. Each step is idempotent, so a batch that is applied again
-after a stop, whole or in part, leaves the same fact: nothing is lost or doubled.
+Applying a batch stores its task versions (``KeyedTable``), recomputes the fact rows of just the tasks it touched from
+their latest versions and the fixed dimension tables, and stores those rows under the batch's number. Readers take each
+task's rows from the last batch that touched it. A batch applied again after a stop overwrites only its own rows:
+nothing is lost or doubled.
 """
 
 from __future__ import annotations
@@ -13,15 +11,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallybook.plans.delivery import delivered_work
+from tallybook.plans.delivery import DELIVERED_WORK_COLUMNS, delivered_work
 from tallybook.schemas import DEFAULT_ACCOUNTS, DEFAULT_CUTOFF, EXCLUDED_CATEGORIES, TASK_SCHEMA
-from tallybook.session import ensure_checkpoint_dir
 from tallybook.sources.tables import Tables
-from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket, replace_buckets
+from tallybook.streaming.upsert import BATCH, KeyedTable, read_batches, write_batch
+
+#: True in fact rows; NULL in the row that a task leaves when it is no longer part of the fact.
+DELIVERED = "_delivered"
 
 
 class DeliveredWorkFact:
@@ -29,51 +29,29 @@ class DeliveredWorkFact:
 
     def __init__(self, spark: SparkSession, root: str, dims: Tables,
                  account_ids: Iterable[int] | None = DEFAULT_ACCOUNTS, cutoff: str = DEFAULT_CUTOFF,
-                 excluded: Iterable[int] = EXCLUDED_CATEGORIES, buckets: int = 64):
-        self.spark, self.root, self.dims = spark, root, dims
+                 excluded: Iterable[int] = EXCLUDED_CATEGORIES):
+        self.spark, self.dims = spark, dims
         self.params = (account_ids, cutoff, excluded)
-        self.buckets = buckets
-        self.tasks = KeyedTable(spark, os.path.join(root, "tasks"), TASK_SCHEMA, buckets=buckets)
+        self.tasks = KeyedTable(spark, os.path.join(root, "tasks"), TASK_SCHEMA)
         self.fact_path = os.path.join(root, "fact")
 
-    def _fact_schema(self) -> T.StructType:
-        probe = delivered_work(self.dims.with_tables(
-            project_tasks=self.spark.createDataFrame([], TASK_SCHEMA)), *self.params)
-        return T.StructType(list(probe.schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
-
-    def _fact_raw(self, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.fact_path)
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-            return self.spark.createDataFrame([], schema)
+    def _fact(self, versions: DataFrame) -> DataFrame:
+        return delivered_work(self.dims.with_tables(project_tasks=versions), *self.params)
 
     def read(self) -> DataFrame:
         """The maintained fact, as ``delivered_work`` would compute it now."""
-        schema = self._fact_schema()
-        return self._fact_raw(schema).where(F.col("task_id").isNotNull()).drop(BUCKET)
+        schema = self._fact(self.spark.createDataFrame([], TASK_SCHEMA)).schema
+        rows = read_batches(self.spark, self.fact_path, T.StructType([*schema.fields, T.StructField(DELIVERED, T.BooleanType())]))
+        last = F.max(BATCH).over(Window.partitionBy("task_id"))
+        return rows.withColumn("_last", last).where((F.col(BATCH) == F.col("_last")) & F.col(DELIVERED)).select(
+            *DELIVERED_WORK_COLUMNS)
 
-    def apply(self, batch: DataFrame) -> None:
-        """Bring the fact up to date with one batch of task versions."""
-        ensure_checkpoint_dir(self.spark)
-        changed = self.tasks.merge(batch).withColumnRenamed("id", "task_id").withColumn(
-            BUCKET, key_bucket(F.col("task_id"), self.buckets))
-        latest = self.tasks.read().join(changed.select(F.col("task_id").alias("id")), "id", "left_semi")
-        fresh = delivered_work(self.dims.with_tables(project_tasks=latest), *self.params).withColumn(
-            BUCKET, key_bucket(F.col("task_id"), self.buckets))
-        schema = self._fact_schema()
-        touched = changed.select(BUCKET).distinct()
-        kept = (self._fact_raw(schema).join(touched, BUCKET, "left_semi")
-                .where(F.col("task_id").isNotNull())
-                .join(changed.select("task_id"), "task_id", "left_anti"))
-        # A touched bucket left with no fact rows must still be replaced, so every touched bucket
-        # gets one marker row (task_id NULL, which no fact row has); readers skip markers.
-        markers = touched.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
-                                   if f.name != BUCKET], BUCKET)
-        rows = kept.unionByName(fresh.select(*schema.fieldNames())).unionByName(markers)
-        # Checkpointed first, so the write does not read the fact it replaces.
-        replace_buckets(rows.checkpoint(), self.fact_path)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the fact up to date with one batch of task versions; later batches have greater numbers."""
+        changed = self.tasks.merge(batch, batch_id).select("id")
+        fact = self._fact(self.tasks.versions().drop(BATCH).join(changed, "id", "left_semi"))
+        rows = changed.withColumnRenamed("id", "task_id").join(fact.withColumn(DELIVERED, F.lit(True)), "task_id", "left")
+        write_batch(rows, self.fact_path, batch_id)
 
 
 def apply_stream(spark: SparkSession, source: str, fact: DeliveredWorkFact, checkpoint: str,
@@ -87,4 +65,4 @@ def apply_stream(spark: SparkSession, source: str, fact: DeliveredWorkFact, chec
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda df, _id: fact.apply(df)).trigger(availableNow=True).start())
+            .foreachBatch(fact.apply).trigger(availableNow=True).start())

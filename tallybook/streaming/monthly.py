@@ -1,18 +1,11 @@
 """Running monthly delivered hours and task counts from a stream of task versions.
 
-Task versions may arrive in any order; a later version of a task (greater ``updated_at``)
-supersedes earlier ones whenever it arrives, and exact copies count once. Each micro-batch:
-
-1. reduces its versions to each task's contribution (account, approval month, category, hours
-   in cents, and whether it counts at all), keeps the newest per task, and compares them with
-   the stored latest versions: a newer version yields minus the old contribution and plus the
-   new one. These changes are written once to a per-batch change log;
-2. merges the versions into the latest-version table (a ``KeyedTable``; idempotent);
-3. folds the logged changes into the group totals, written as a snapshot per batch id.
-
-Each step is keyed by the batch id and committed before the next, so a batch replayed after a
-stop reuses its logged changes instead of recomputing them against already-merged state:
-nothing is lost or counted twice. All of it is DataFrame work: joins and aggregations.
+Task versions may arrive in any order; a later version of a task (greater ``updated_at``) supersedes earlier ones
+whenever it arrives, and exact copies count once. Each micro-batch is reduced to its newest contribution per task
+(account, approval month, category, hours in cents, and whether it counts at all) and compared with the contributions
+of earlier batches: a newer version yields minus the old contribution and plus the new one. The summed changes are
+stored under the batch's number, and the totals are the sum over all batches. A batch replayed after a stop sees the
+same earlier batches and overwrites its own changes: nothing is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -27,7 +20,7 @@ from pyspark.sql import types as T
 from tallybook.functions.tasks import epoch_micros, truncate_to_month
 from tallybook.operators.versions import latest_versions
 from tallybook.schemas import EXCLUDED_CATEGORIES, SUM_HOURS, TASK_SCHEMA
-from tallybook.streaming.upsert import BUCKET, KeyedTable, key_bucket
+from tallybook.streaming.upsert import BATCH, KeyedTable, read_batches, write_batch
 
 GROUP = ["account_id", "month_day", "task_type_category"]
 
@@ -72,78 +65,32 @@ def _signed(c: DataFrame, sign: int) -> DataFrame:
         F.when(F.col("cents").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("bigint").alias("hours_n"))
 
 
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in ("tasks", "cents", "hours_n")])
+
+
 class MonthlyTotals:
-    """Latest task contributions, per-batch change logs and group-total snapshots under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark, self.root = spark, root
-        self.tasks = KeyedTable(spark, os.path.join(root, "tasks"), CONTRIBUTION_SCHEMA, key="id",
-                                version="version", buckets=buckets)
-
-    def _path(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    def _marks(self, kind: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id LONG").parquet(self._path("commits", kind))
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-            return None
-
-    def _committed(self, kind: str, before: int | None = None) -> list[int]:
-        """The last committed batch id of ``kind`` (below ``before``), as a 0- or 1-element list."""
-        marks = self._marks(kind)
-        if marks is None:
-            return []
-        if before is not None:
-            marks = marks.where(F.col("batch_id") < before)
-        return [r.batch_id for r in marks.agg(F.max("batch_id").alias("batch_id")).collect() if r.batch_id is not None]
-
-    def _commit(self, kind: str, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id LONG").write.mode("overwrite").parquet(
-            self._path("commits", kind, f"b={batch_id}"))
-
-    def _is_committed(self, kind: str, batch_id: int) -> bool:
-        marks = self._marks(kind)
-        return marks is not None and not marks.where(F.col("batch_id") == batch_id).isEmpty()
-
-    def _changes(self, contributions: DataFrame) -> DataFrame:
-        new = latest_versions(contributions, "id", "version")
-        new_b = new.withColumn(BUCKET, key_bucket(F.col("id"), self.tasks.buckets))
-        old = (self.tasks.stored().join(new_b.select(BUCKET).distinct(), BUCKET, "left_semi")
-               .join(new.select("id"), "id", "left_semi").drop(BUCKET))
-        pair = new.alias("n").join(old.alias("o"), "id", "left")
-        newer = F.col("o.version").isNull() | (F.col("n.version") > F.col("o.version"))
-        plus = pair.where(newer).select(*[F.col(f"n.{c}").alias(c) for c in CONTRIBUTION_SCHEMA.fieldNames()])
-        minus = pair.where(newer & F.col("o.version").isNotNull()).select(
-            *[F.col(f"o.{c}").alias(c) for c in CONTRIBUTION_SCHEMA.fieldNames()])
-        return (_signed(plus, 1).unionByName(_signed(minus, -1))
-                .groupBy(*GROUP).agg(F.sum("tasks").alias("tasks"), F.sum("cents").alias("cents"),
-                                     F.sum("hours_n").alias("hours_n")))
+    """Task contributions and their changes to the group totals, batch by batch, under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.changes_path = spark, os.path.join(root, "changes")
+        self.tasks = KeyedTable(spark, os.path.join(root, "tasks"), CONTRIBUTION_SCHEMA, key="id", version="version")
 
     def apply(self, contributions: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of task contributions into the totals, once."""
-        log = self._path("changes", f"b={batch_id}")
-        if not self._is_committed("changes", batch_id):
-            self._changes(contributions).write.mode("overwrite").parquet(log)
-            self._commit("changes", batch_id)
-        self.tasks.merge(contributions)
-        prev = self._committed("totals", before=batch_id)
-        base = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", f"v={prev[0]}")) if prev
-                else self.spark.createDataFrame([], TOTALS_SCHEMA))
-        changes = self.spark.read.schema(TOTALS_SCHEMA).parquet(log)
-        totals = (base.unionByName(changes).groupBy(*GROUP)
-                  .agg(F.sum("tasks").alias("tasks"), F.sum("cents").alias("cents"), F.sum("hours_n").alias("hours_n"))
-                  .where(F.col("tasks") != 0))
-        totals.write.mode("overwrite").parquet(self._path("totals", f"v={batch_id}"))
-        self._commit("totals", batch_id)
+        """Fold one micro-batch of task contributions into the totals; later batches have greater numbers."""
+        new = self.tasks.merge(contributions, batch_id)
+        earlier = self.tasks.versions().where(F.col(BATCH) < batch_id).drop(BATCH)
+        old = latest_versions(earlier.join(new.select("id"), "id", "left_semi"), "id", "version")
+        pair = new.alias("n").join(old.alias("o"), "id", "left")
+        newer = F.col("o.version").isNull() | (F.col("n.version") > F.col("o.version"))
+        names = [c for c in CONTRIBUTION_SCHEMA.fieldNames() if c != "id"]
+        plus = pair.where(newer).select(*[F.col(f"n.{c}").alias(c) for c in names])
+        minus = pair.where(newer & F.col("o.version").isNotNull()).select(*[F.col(f"o.{c}").alias(c) for c in names])
+        write_batch(_summed(_signed(plus, 1).unionByName(_signed(minus, -1))), self.changes_path, batch_id)
 
     def read(self) -> DataFrame:
-        """The totals as of the last committed batch."""
-        last = self._committed("totals")
-        s = (self.spark.read.schema(TOTALS_SCHEMA).parquet(self._path("totals", f"v={last[0]}")) if last
-             else self.spark.createDataFrame([], TOTALS_SCHEMA))
+        """The totals over all batches."""
+        s = _summed(read_batches(self.spark, self.changes_path, TOTALS_SCHEMA)).where(F.col("tasks") != 0)
         return s.select(
             "account_id", F.date_from_unix_date("month_day").alias("delivered_month"), "task_type_category",
             F.col("tasks").alias("tasks_delivered"),
@@ -159,6 +106,6 @@ def start_monthly_stream(spark: SparkSession, source: str, totals: MonthlyTotals
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     contributions = task_contributions(reader.parquet(source), task_types, categories)
     writer = (contributions.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: totals.apply(df, batch_id)))
+              .foreachBatch(totals.apply))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -21,6 +21,8 @@ from tallybook.plans.ingest import SUMMARY_COLUMNS, ingest_summary, sheet_record
 from tallybook.schemas import SHEET_SPECS, TABLE_SCHEMAS
 
 ROW = "_row_idx"
+#: When a row's file was written, and its path.
+EXPORT = "_export"
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("tab", T.StringType()), T.StructField("target_table", T.StringType()),
     T.StructField("header_row", T.IntegerType()), T.StructField("start_col", T.IntegerType()),
@@ -44,6 +46,13 @@ def _markers(workbooks: DataFrame, schema: T.StructType) -> DataFrame:
                               if f.name not in (ROW, "workbook")], F.lit(None).cast("int").alias(ROW), "workbook")
 
 
+def newest_exports(rows: DataFrame) -> DataFrame:
+    """The rows of every workbook's newest file, where several exports of it arrive together."""
+    newest = rows.groupBy(F.col("workbook").alias("_workbook")).agg(F.max(EXPORT).alias("_newest"))
+    same = F.col("workbook").eqNullSafe(F.col("_workbook")) & (F.col(EXPORT) == F.col("_newest"))
+    return rows.join(newest, same).drop("_workbook", "_newest", EXPORT)
+
+
 class WorkbookTables:
     """The typed tables and ingest summary of continuously exported workbooks, under ``root``."""
 
@@ -86,7 +95,8 @@ def start_sheet_stream(spark: SparkSession, source: str, tables: WorkbookTables,
     reader = spark.readStream.schema(TABLE_SCHEMAS["sheet_rows"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: tables.ingest(df)))
+    written = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    writer = (reader.parquet(source).withColumn(EXPORT, written).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, _id: tables.ingest(newest_exports(df))))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

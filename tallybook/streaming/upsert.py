@@ -1,70 +1,64 @@
-"""A persistent current-state table keyed by id, maintained by merging batches of row versions.
-
-Layout: Parquet partitioned by a hash bucket of the key. A merge rewrites only the buckets the
-batch touches: it reads those buckets (dynamic partition pruning), keeps the latest version per
-key over old rows and new, checkpoints that result to the shared checkpoint folder (so the
-write no longer reads the table it replaces), then swaps the touched buckets in with a dynamic
-partition overwrite. Latest-version-wins is idempotent, so re-merging a batch, or re-running a
-merge that stopped part-way, leaves the same table.
+"""A current-state table keyed by id, kept as numbered batches of row versions.
+
+Each batch is written to a folder of its own and touches nothing else; the current state is the latest version of
+every key over all batches. A batch that was interrupted or is applied again overwrites only its own folder, so a stop
+never loses stored rows, and a small batch costs no more than it holds. When many batches have gathered, ``compact``
+starts a new table from the current state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallybook.operators.versions import latest_versions
-from tallybook.session import ensure_checkpoint_dir
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 
 
-def key_bucket(key: Column, buckets: int) -> Column:
-    """Hash bucket of a key, the partition a row is stored in."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write the rows of one batch, replacing what an earlier attempt at the same batch left."""
+    rows.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def replace_buckets(rows: DataFrame, path: str) -> None:
-    """Replace exactly the buckets present in ``rows``; the others stay as they are."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET)
-     .parquet(path))
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of all batches with their batch number (none before the first batch)."""
+    stored = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    try:
+        return spark.read.schema(stored).parquet(path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
+            raise
+        return spark.createDataFrame([], stored)
 
 
 class KeyedTable:
     """Current state keyed by ``key``: a row is replaced only by a strictly later ``version``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str = "id",
-                 version: str = "updated_at", buckets: int = 64):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.key, self.version, self.buckets = key, version, buckets
-
-    @property
-    def _stored_schema(self) -> T.StructType:
-        return T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType(), True)])
-
-    def stored(self) -> DataFrame:
-        """The stored rows with their bucket column (empty before the first merge)."""
-        try:
-            return self.spark.read.schema(self._stored_schema).parquet(self.path)
-        except Exception as e:  # a table that was never written reads as empty
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-            return self.spark.createDataFrame([], self._stored_schema)
+                 version: str = "updated_at"):
+        self.spark, self.path, self.schema, self.key, self.version = spark, path, schema, key, version
+
+    def versions(self) -> DataFrame:
+        """All stored versions with their batch number."""
+        return read_batches(self.spark, self.path, self.schema)
 
     def read(self) -> DataFrame:
         """The current rows, declared columns only."""
-        return self.stored().select(*[f.name for f in self.schema.fields])
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge one batch of versions; returns the distinct keys the batch touched."""
-        cols = [f.name for f in self.schema.fields]
-        ensure_checkpoint_dir(self.spark)
-        new = batch.select(*cols).withColumn(BUCKET, key_bucket(F.col(self.key), self.buckets))
-        touched = new.select(BUCKET).distinct()
-        # Semi join on the partition column: only the touched buckets are read.
-        old = self.stored().join(touched, BUCKET, "left_semi")
-        merged = latest_versions(old.unionByName(new), self.key, self.version).checkpoint()
-        replace_buckets(merged, self.path)
-        return batch.select(self.key).distinct()
+        return latest_versions(self.versions().drop(BATCH), self.key, self.version)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add one batch of versions; returns its newest row of every key, as stored."""
+        rows = batch.select(*self.schema.fieldNames())
+        write_batch(latest_versions(rows, self.key, self.version), self.path, batch_id)
+        return self.versions().where(F.col(BATCH) == batch_id).drop(BATCH)
+
+    def compact(self, path: str) -> KeyedTable:
+        """The same state as a new table at ``path`` with one row a key, ready for batches numbered from 0 on.
+
+        Use it from then on in place of this one, whose folder can then be removed.
+        """
+        table = KeyedTable(self.spark, path, self.schema, self.key, self.version)
+        table.merge(self.read(), -1)
+        return table

@@ -122,7 +122,7 @@ def test_billing_report_from_sheets(spark, data):
     ingest.sheet_ingest(read_table(spark, data, "sheet_rows"), targets)
     con = duck(data)
     for name, target in targets.items():
-        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{target.location}/*.parquet')"
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{target.location}/*/*.parquet')"
                     + (" WHERE account_id IS NOT NULL" if name == "sheets_order_forms" else ""))
     got = jobs.billing_report_from_sheets(spark, data)
     cols = ", ".join(got.columns)
