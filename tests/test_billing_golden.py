@@ -1,5 +1,6 @@
 """Hand-derived billing cases: the month-list rules and a one-account report with variations."""
 
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tallybook.functions.months import list_count
 from tallybook.operators.contracts import explode_month_list
 from tallybook.plans.billing import billing_report
+from tallybook.plans.delivery import delivered_work
+from tallybook.schemas import TABLE_SCHEMAS
 from tests.builders import form, tables, task
 
 MONTH_LISTS = [
@@ -131,3 +134,14 @@ def test_other_accounts_forms_appear_with_zero_delivery(spark):
     other = form(7, 9, "45292", "Monthly", type_1_hours_included=1)
     rows = [r for r in report(spark, forms=(FORM_1, FORM_2, other)) if r.account_id == 7]
     assert len(rows) == 6 and all(r.hours_delivered == 0 for r in rows)
+
+
+def test_repeated_people_multiply_rows_and_unknown_accounts_are_left_out(spark):
+    person = {f.name: None for f in TABLE_SCHEMAS["sheets_users"].fields}
+    people = [person | {"id": i, "user_type_id": 3, "user_country": c} for i, c in [(7, "A"), (7, "B"), (8, "C"), (8, "D"), (9, "E")]]
+    tasks = [task(1, ACCOUNT, 101, "2024-01-10", 8, assigned_to_user_id=9, created_by=7, approved_by=8),
+             task(2, ACCOUNT, 101, "2024-01-10", 8, approved_by=8), task(3, 5, 101, "2024-01-10", 8)]
+    t = tables(spark, project_tasks=tasks, task_types=TYPES, task_type_categories=CATEGORIES, sheets_users=people,
+               accounts=[{"id": ACCOUNT, "name": "a", "status": "active", "created_at": None}])
+    rows = Counter((r.task_id, r.creator_role, r.assignee_country) for r in delivered_work(t, None).collect())
+    assert rows == {(1, "TL", "E"): 4, (2, "Other", None): 2}
