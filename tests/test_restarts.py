@@ -52,7 +52,7 @@ def test_newest_export_of_a_workbook_is_loaded_once(spark):
 def test_forecast_starts_after_the_last_complete_month(spark):
     days = [datetime.date(2024, m, 10).isoformat() for m in range(1, 13)]
     tasks = [task(i, 7, 101, day, 20) for i, day in enumerate(days)] + [task(99, 7, 101, "2025-02-10", 0.5)]
-    t = tables(spark, project_tasks=tasks, task_types=[{"id": 101, "task_type_category_id": 1, "name": "t"}],
+    t = tables(spark, project_tasks=tasks, accounts=[{"id": 7, "name": "a", "status": "active", "created_at": None}], task_types=[{"id": 101, "task_type_category_id": 1, "name": "t"}],
                task_type_categories=[{"id": 1, "title": "Type 1"}], sheets_order_forms=[form(7, 1, "46113", "Monthly", type_1_hours_included=5)])
     ahead = {r.forecast_month.isoformat(): r.forecast_hours for r in monthly_hours_forecast(t).collect()}
     assert ahead == {"2025-01-01": 20, "2025-02-01": 20, "2025-03-01": 20}
