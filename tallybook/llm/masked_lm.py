@@ -3,8 +3,8 @@
 Tokens are characters, folded to lower case: the most frequent ones of the whole corpus and one class for the rest.
 A small network sees the characters on both sides of a place and predicts the one there; the sum of its log
 probabilities over every place is the text's score. Training runs where the data are: in each round every partition
-continues from the common weights on evenly spaced places of all its texts, and the weights are averaged in Spark,
-each partition counting by the places it learned from.
+continues from the common weights on its share of the places of all its texts, and the weights are averaged in Spark,
+each partition counting by the places it learned from. The rounds together learn from every place once.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ SHAPES = ((2 * SIDE, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
 class Network:
     alphabet: dict[int, int]  # code point -> class; 0 is the edge of a text, 1 any other character
     weights: list[np.ndarray]
+    n_learned: int = 0  # places learned from
 
     def classes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts in one array with edges around each; the places of characters, and the text of each."""
@@ -83,30 +84,39 @@ def log_probabilities(network: Network, codes: np.ndarray, places: np.ndarray) -
 def train(network: Network, codes: np.ndarray, places: np.ndarray, rate: float, batch: int = 512) -> None:
     """Plain gradient steps over the places, in order."""
     embed, bias, output, output_bias = network.weights
-    neighbours, one_hot = _neighbours(), np.empty((CLASSES, batch), np.float32)
+    neighbours, units = _neighbours(), np.arange(HIDDEN)
     for a in range(0, len(places), batch):
         at = places[a:a + batch]
-        seen = [codes[at + k] for k in neighbours]
-        hidden = np.tanh(sum(embed[k][s] for k, s in enumerate(seen)) + bias)
-        logits = hidden @ output + output_bias
-        error = np.exp(logits - logits.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(at)), codes[at]] -= 1
-        error *= rate / len(at)
-        back = (error @ output.T) * (1 - hidden * hidden)
-        output -= hidden.T @ error
-        output_bias -= error.sum(axis=0)
+        seen = [codes[at + k].astype(np.intp) for k in neighbours]
+        hidden = np.tile(bias, (len(at), 1))
+        for table, s in zip(embed, seen):
+            hidden += np.take(table, s, axis=0, mode="clip")
+        np.tanh(hidden, out=hidden)
+        error = output.T @ hidden.T  # one row a class
+        error += output_bias[:, None]
+        error -= error.max(axis=0)
+        np.exp(error, out=error)
+        error *= rate / len(at) / error.sum(axis=0)
+        error[codes[at], np.arange(len(at))] -= rate / len(at)
+        back = (output @ error).T * (1 - hidden * hidden)
+        output -= (error @ hidden).T
+        output_bias -= error.sum(axis=1)
         bias -= back.sum(axis=0)
-        for k, s in enumerate(seen):
-            chosen = one_hot[:, :len(at)]
-            chosen.fill(0)
-            chosen[s, np.arange(len(at))] = 1
-            embed[k] -= chosen @ back
+        back = back.astype(float).ravel()
+        for table, s in zip(embed, seen):
+            table -= np.bincount((s[:, None] * HIDDEN + units).ravel(), back, table.size).reshape(table.shape)
 
 
-def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, every: int = 48, rate: float = 1.0) -> Network:
-    """Learns from every text of the corpus: all characters are counted, and each of the ``rounds`` learns from one in
-    ``every`` places of every text, other places each time. Null texts add nothing."""
+def places_of_round(places: np.ndarray, owner: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """Every ``rounds``-th place of each text, counted from the text's own start, in mixed order."""
+    sizes = np.bincount(owner)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return np.random.default_rng(turn).permutation(places[inside % rounds == turn])
+
+
+def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate: float = 1.0) -> Network:
+    """Learns from every character of every text: each of the ``rounds`` takes other places, and together they take all.
+    Null texts add nothing."""
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,8 +139,8 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, ever
             own, n = Network(shared.value.alphabet, [w.copy() for w in shared.value.weights]), 0
             for batch in batches:
                 for group in text_groups(batch.column(0)):
-                    codes, places, _ = own.classes(group)
-                    places = np.random.default_rng(turn).permutation(places[turn * every // rounds::every])
+                    codes, places, owner = own.classes(group)
+                    places = places_of_round(places, owner, turn, rounds)
                     train(own, codes, places, step)
                     n += len(places)
             if n:
@@ -139,10 +149,12 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, ever
                                                  ["place", "sum", "n"])
 
         means = map_batches(texts, learned, "place bigint, sum double, n bigint").groupBy("place") \
-            .agg((F.sum("sum") / F.sum("n")).alias("mean")).toPandas().sort_values("place")["mean"].to_numpy(np.float32)
+            .agg((F.sum("sum") / F.sum("n")).alias("mean"), F.sum("n").alias("n")).toPandas().sort_values("place")
         if len(means):
             ends = np.cumsum([int(np.prod(s)) for s in SHAPES])
-            network = Network(network.alphabet, [w.reshape(s).copy() for w, s in zip(np.split(means, ends[:-1]), SHAPES)])
+            parts = np.split(means["mean"].to_numpy(np.float32), ends[:-1])
+            network = Network(network.alphabet, [w.reshape(s).copy() for w, s in zip(parts, SHAPES)],
+                              network.n_learned + int(means["n"].iloc[0]))
             # Bounded weights keep every exponential within range.
             np.clip(network.weights[2], -4, 4, out=network.weights[2])
             np.clip(network.weights[3], -16, 16, out=network.weights[3])

@@ -188,6 +188,14 @@ def test_models_learn_and_score(spark):
     assert all(found[i]["lang_pred"] == lang for i, lang, _, _ in rows) and found[900]["lang_pred"] == found[901]["lang_pred"] == "und"
     scored = by_id(quality_model.score_quality(docs, quality_model.learn_quality(docs)))
     assert all((scored[i]["quality_score"] >= 0.7) == bool(q) for i, _, _, q in rows) and 0 <= scored[900]["quality_score"] <= 1
-    network = masked_lm.learn_network(docs.select("doc_id", "text"), every=2)
+    network = masked_lm.learn_network(docs.select("doc_id", "text"))
     likely = by_id(masked_lm.score_texts(docs, network))
     assert likely[900]["n_tokens"] == 0 and likely[1]["mean_log_likelihood"] > -np.log(20)
+
+
+def test_masked_network_learns_from_every_character(docs, empty):
+    assert masked_lm.learn_network(docs).n_learned == sum(len(t or "") for t in TEXTS)
+    assert masked_lm.learn_network(empty).n_learned == 0
+    owner = np.repeat([0, 2, 3], [1, 50, 7])
+    taken = [masked_lm.places_of_round(np.arange(58), owner, turn, 3) for turn in range(3)]
+    assert sorted(np.concatenate(taken)) == list(range(58))
