@@ -133,6 +133,19 @@ def test_lines_common_on_a_host_reject_depleted_documents(spark):
     assert {i for i, r in found.items() if r["kept"]} == {100, 101}
 
 
+def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
+    menu, phrase = " ".join(f"menu{k}" for k in range(60)), " ".join(f"phrase{k}" for k in range(60))
+
+    def kept(copies):
+        # Made-up host: most documents are its menu, one in 20 is a phrase that others use too, the rest is their own.
+        rows = [(i, f"{phrase if i % 20 == 0 else menu if i % 20 < 15 else ' '.join(f'own{i}x{k}' for k in range(60))}\n{i}", "a")
+                for i in range(20 * copies)]
+        found = by_id(quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")))
+        return [{found[i]["kept"] for i in found if i % 20 == k} for k in range(20)]
+
+    assert kept(1) == kept(10) == kept(120) == [{True}, *[{False}] * 14, *[{True}] * 5]
+
+
 def test_mixture_meets_its_targets(spark, empty):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 17).cast("int")).alias("text"),
                                     F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 7 == 0, "b").when(F.col("id") % 7 > 1, "c").alias("source"))
