@@ -12,8 +12,8 @@ A byte is removed if it lies in a 50-byte string that also starts in a document
 3. *Remaining suffixes.* What is left is merged: runs of strings go, with their text, to where every equal string
    must go too (by the smallest hash of their 8-byte parts), are sorted there, and neighbours are compared in full.
 
-Texts are packed into chunks of documents; chunks send each tuple once, so a passage with very many copies costs one
-entry a chunk. ``chunk_bytes`` and ``bucket_bytes`` should grow with the corpus, as every chunk writes to every bucket.
+Texts are packed into chunks of documents; chunks send each tuple and each string once, a string with its smallest id,
+so a passage with very many copies costs one entry a chunk. Copies within a chunk follow the one that was sent. ``chunk_bytes`` and ``bucket_bytes`` should grow with the corpus, as every chunk writes to every bucket.
 """
 
 from __future__ import annotations
@@ -74,6 +74,20 @@ def _mixed(*numbers: np.ndarray) -> np.ndarray:
     return h * _B
 
 
+def _equal_strings(loads: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the positions that puts equal strings together and else keeps them as they were, and where each
+    group starts in it."""
+    offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]
+    order = np.argsort(_mixed(*(loads[at + k] for k in offsets)), kind="stable")
+    ordered = at[order]
+    differs = np.ones(len(order), bool)
+    differs[1:] = False
+    for k in offsets:  # neighbours are compared in all their bytes
+        column = loads[ordered + k]
+        differs[1:] |= column[1:] != column[:-1]
+    return order, np.flatnonzero(differs)
+
+
 class Chunk:
     """The documents of one row of packed text."""
 
@@ -82,6 +96,7 @@ class Chunk:
         self.text = np.frombuffer(zstandard.decompress(text) + bytes(64), np.uint8)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.n = int(self.sizes.sum())
+        self.owner = np.repeat(self.ids, self.sizes)
 
     def names(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted distinct tuple names, the sampled positions, and the name of each."""
@@ -95,15 +110,30 @@ class Chunk:
         self.twice = counts > 1
         return distinct, at, which
 
-    def runs(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of strings that hold a shared name: first position, number of strings, and where they go."""
-        _, at, which = self.names()
-        found = at[(shared | self.twice)[which]]
+    def _holding(self, found: np.ndarray) -> np.ndarray:
+        """Whether the string at each position holds one of the found tuples."""
         marks = np.zeros(self.n + 1, np.int32)
         np.add.at(marks, np.maximum(found - (LENGTH - TUPLE), 0), 1)
         np.add.at(marks, found + 1, -1)
         ends = np.repeat(self.starts + self.sizes, self.sizes)
-        open_ = (np.cumsum(marks[:-1]) > 0) & (np.arange(self.n) + LENGTH <= ends)
+        return (np.cumsum(marks[:-1]) > 0) & (np.arange(self.n) + LENGTH <= ends)
+
+    def copies(self, at: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Strings that occur before in this chunk, by id and position, and the first occurrence of each."""
+        places = np.flatnonzero(self._holding(at[self.twice[which]]))
+        places = places[np.argsort(self.owner[places], kind="stable")]
+        order, firsts = _equal_strings(_loads(self.text), places)
+        places = places[order]
+        heads = np.repeat(places[firsts], np.diff([*firsts, len(places)])) if len(places) else places
+        later = places != heads
+        return places[later], heads[later]
+
+    def runs(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of strings that hold a name shared with other chunks, each string once: first position, number of
+        strings, and where they go."""
+        _, at, which = self.names()
+        open_ = self._holding(at[shared[which]])
+        open_[self.copies(at, which)[0]] = False
         loads = _loads(self.text)
         smallest, width, span = _mixed(loads[:self.n]), 1, LENGTH - PART + 1
         while width * 2 <= span:
@@ -232,15 +262,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             number = np.concatenate([p[1] for p in parts]).astype(np.int64)
             owner = np.repeat(np.concatenate([np.cumsum(p[2], dtype=np.int64) for p in parts]), number)
             at = _spread(np.cumsum(number + LENGTH - 1) - (number + LENGTH - 1), number)
-            loads = _loads(text)
-            offsets = [*range(0, LENGTH - 8, 8), LENGTH - 8]
-            order = np.argsort(_mixed(*(loads[at + k] for k in offsets)), kind="stable")
-            ordered = at[order]
-            differs = np.zeros(len(order) - 1, bool)
-            for k in offsets:  # neighbours are compared in all their bytes
-                column = loads[ordered + k]
-                differs |= column[1:] != column[:-1]
-            firsts = np.concatenate([[0], np.flatnonzero(differs) + 1])
+            order, firsts = _equal_strings(_loads(text), at)
             least = np.minimum.reduceat(owner[order], firsts)
             gone = np.zeros(len(order), bool)
             gone[order] = owner[order] > np.repeat(least, np.diff([*firsts, len(order)]))
@@ -258,12 +280,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = Chunk(row["ids"], row["sizes"], row["text"])
-            marks = np.zeros(chunk.n + LENGTH + 1, np.int32)
+            marks = np.zeros(chunk.n + 1, np.int32)
             for reply in row["replies"] or []:
                 first, number = _unpack(reply["value"])
                 np.add.at(marks, first, 1)
-                np.add.at(marks, first + number + LENGTH - 1, -1)
-            gone = np.cumsum(marks)[:chunk.n] > 0
+                np.add.at(marks, first + number, -1)
+            strings = np.cumsum(marks[:-1]) > 0
+            later, heads = chunk.copies(*chunk.names()[1:])
+            strings[later] = strings[heads] | (chunk.owner[later] > chunk.owner[heads])
+            # A byte goes if one of the strings that reach it does.
+            reached = np.cumsum(strings, dtype=np.int64)
+            reached[LENGTH:] -= reached[:-LENGTH].copy()
+            gone = reached > 0
             out: list[list] = [[], [], [], [], [], []]
             for i, start, size in zip(chunk.ids.tolist(), chunk.starts.tolist(), chunk.sizes.tolist()):
                 mask = gone[start:start + size]

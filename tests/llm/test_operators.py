@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 from tallybook.llm import bpe, chat, exact_dedup, language, masked_lm, mixing, quality_model, quality_rules, simhash, substring_dedup
@@ -60,8 +61,9 @@ def test_copies_that_span_partitions(spark):
     assert tuple(found) == (3500, 0, 1, 3500)
 
 
-def test_repeated_passages(docs, empty):
-    seen, found = {}, by_id(substring_dedup.remove_repeated_passages(docs, chunk_bytes=300, bucket_bytes=500))
+@pytest.mark.parametrize("chunk_bytes", [300, 1 << 20])
+def test_repeated_passages(docs, empty, chunk_bytes):
+    seen, found = {}, by_id(substring_dedup.remove_repeated_passages(docs, chunk_bytes=chunk_bytes, bucket_bytes=500))
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
         gone = [False] * len(data)
@@ -74,6 +76,14 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_chunks_send_each_string_once():
+    text = " ".join(f"word{k}" for k in range(40)).encode()
+    pack = substring_dedup._pack
+    chunk = substring_dedup.Chunk(pack(np.arange(30)[::-1].copy()), pack(np.full(30, len(text))), zstandard.compress(text * 30))
+    starts, number, _ = chunk.runs(np.ones(len(chunk.names()[0]), bool))
+    assert number.sum() == len(text) - 49 and starts.min() == 29 * len(text)  # from the smallest id
+
+
 def test_difference_cover_holds_every_difference():
     assert {(a - b) % substring_dedup.PERIOD for a in substring_dedup.COVER for b in substring_dedup.COVER} == set(range(31))
 
