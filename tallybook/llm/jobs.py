@@ -6,11 +6,16 @@ and give the operators' results as plain columns and digests that can be compare
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.llm import bpe, exact_dedup, language, masked_lm, mixing, quality_model, simhash, substring_dedup
+from tallybook.llm import (
+    alignment, bpe, exact_dedup, filter_audit, language, masked_lm, mixing, packing, quality_model, simhash, substring_dedup,
+)
 from tallybook.llm import quality_rules as rules
+from tallybook.llm.text import stored, whole_text
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +87,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once passages that an earlier document holds are removed."""
     return substring_dedup.remove_repeated_passages(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    return alignment.alignment_statistics(documents(spark, data_dir), alignment.read_pair())
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where every piece of every document lies when all are packed into sequences of 1,024 tokens."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.token_pieces(documents(spark, data_dir), bpe.read_tokenizer(spark, path), capacity=1024, end_token=2)
+    return packing.pack(pieces.drop("token_ids"), capacity=1024)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and after one another, in all 120 orders: too few words (A),
+    too few different words (B), many capitals (C), symbols (D), and copies of earlier documents (E)."""
+    text = whole_text("text")
+    docs = documents(spark, data_dir).select("doc_id", "source", text.alias("text"), F.btrim(text, F.lit(" \t\n\x0b\x0c\r")).alias("trimmed"))
+    words = F.when(F.col("trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("trimmed", r"[\x20\x09-\x0D]+"))
+    facts = docs.withColumn("words", words).select(
+        "doc_id", "source", F.sha2("text", 256).alias("digest"), (F.size("words") < 200).alias("few_words"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("few_different"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("capitals"),
+        F.regexp_like("text", F.lit("[#$%&*|]")).alias("symbols"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    rows = filter_audit.later_copies(stored(facts, "filter-facts"), "digest").join(labels, "doc_id", "left")
+    filters = {"A": "few_words", "B": "few_different", "C": "capitals", "D": "symbols", "E": "is_copy"}
+    return filter_audit.audit_filters(rows, {name: F.col(c) for name, c in filters.items()},
+                                      {"good": F.col("good") == 1, "toxic": F.col("toxic") == 1}, F.coalesce("source", F.lit("")))

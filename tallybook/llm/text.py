@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallybook.session import fresh_path
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -65,3 +67,11 @@ def text_groups(column: pa.Array, characters: int = 250_000) -> Iterator[list[st
             group, size = [], 0
     if group:
         yield group
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared working folder, and read back: later jobs neither compute it
+    again nor depend on the executors that did. The folder stays for as long as the result may be read."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
