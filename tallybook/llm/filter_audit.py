@@ -127,8 +127,10 @@ def audit_filters(docs: DataFrame, filters: dict[str, Column], marks: dict[str,
 
 
 def later_copies(docs: DataFrame, digest_col: str, id_col: str = "doc_id", copy_col: str = "is_copy") -> DataFrame:
-    """Adds ``copy_col``: whether a smaller id has the same digest. A null id comes after all others."""
+    """Adds ``copy_col``: whether a smaller id has the same digest. A null id comes after all others; a null digest
+    equals no other. Rows look up whether they are the first of their digest by digest and id, so that very many
+    copies of one text meet in no single task."""
     first = docs.groupBy(F.col(digest_col).alias("_digest")).agg(F.min(id_col).alias("_first"))
-    later = (F.col(id_col) > F.col("_first")) | (F.col(id_col).isNull() & F.col("_first").isNotNull())
-    joined = docs.join(first, F.col(digest_col) == F.col("_digest"), "left")
-    return joined.withColumn(copy_col, F.coalesce(later, F.lit(False))).drop("_digest", "_first")
+    is_first = (F.col(digest_col) == F.col("_digest")) & F.col(id_col).eqNullSafe(F.col("_first"))
+    joined = docs.join(first, is_first, "left")
+    return joined.withColumn(copy_col, F.col("_digest").isNull() & F.col(digest_col).isNotNull()).drop("_digest", "_first")
