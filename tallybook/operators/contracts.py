@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.months import list_count, list_fields, serial_to_date
+from tallybook.functions.months import BLANK, list_count, list_fields, serial_to_date
 from tallybook.functions.tasks import truncate_to_month
 from tallybook.schemas import HOURS, WORK_TYPES
 
@@ -47,7 +47,7 @@ def explode_month_list(forms: DataFrame, keep: list[str] | None = None, max_mont
         list_count(F.col("lookup_months")).alias("month_count"),
         F.posexplode(list_fields(F.col("lookup_months"))).alias("_pos0", "_field"),
     )
-    out = out.withColumn("token", F.trim("_field")).where(~F.col("token").rlike(r"^\s*$"))
+    out = out.withColumn("token", F.trim("_field")).where(~F.col("token").rlike(BLANK))
     if max_months is not None:
         out = out.where(F.col("_pos0") < F.lit(max_months))
     return out.withColumns({

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybook.functions.months import serial_to_date
+from tallybook.functions.months import BLANK, serial_to_date
 from tallybook.functions.tasks import truncate_to_month
 from tallybook.operators.versions import current_tasks
 from tallybook.sources.tables import Tables
@@ -19,8 +19,8 @@ def form_problems(forms: DataFrame, max_months: int = MAX_LISTED_MONTHS) -> Data
     Identical rows are grouped first, so copies are counted, not re-checked."""
     grouped = forms.groupBy(*forms.columns).agg(F.count(F.lit(1)).alias("_copies"))
     fields = F.transform(F.split("lookup_months", ","), lambda x: F.trim(x))
-    nonblank_idx = F.filter(F.transform("_fields", lambda x, i: F.when(x != "", i)), lambda i: i.isNotNull())
-    months = F.transform(F.filter("_fields", lambda x: x != ""),
+    nonblank_idx = F.filter(F.transform("_fields", lambda x, i: F.when(~x.rlike(BLANK), i)), lambda i: i.isNotNull())
+    months = F.transform(F.filter("_fields", lambda x: ~x.rlike(BLANK)),
                          lambda x: truncate_to_month(serial_to_date(x)))
     g = grouped.withColumn("_fields", fields).withColumn("_nb", nonblank_idx).withColumn("_months", months)
     checks = [

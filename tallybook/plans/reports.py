@@ -23,7 +23,7 @@ from tallybook.sources.tables import Tables
 
 def all_accounts_report(t: Tables) -> DataFrame:
     """The billing report with the account filter off."""
-    return billing_report_from(orders_monthly(t.sheets_order_forms), delivered_monthly(delivered_work(t, None)))
+    return billing_report_from(orders_monthly(t.sheets_order_forms), delivered_monthly(delivered_work(t, None, with_details=False)))
 
 
 def _sum(col: str, dtype) -> F.Column:
@@ -57,7 +57,7 @@ def _type_key(col: str) -> F.Column:
 
 def unbilled_work(t: Tables) -> DataFrame:
     """Delivery groups that no contract month covers (billed as overage at zero revenue)."""
-    dm = delivered_monthly(delivered_work(t, None))
+    dm = delivered_monthly(delivered_work(t, None, with_details=False))
     om = orders_monthly(t.sheets_order_forms).select(
         F.col("account_id").alias("_a"), F.col("order_month").alias("_m"), _type_key("order_type").alias("_k"))
     cond = ((F.col("account_id") == F.col("_a")) & (F.col("delivered_month") == F.col("_m"))
@@ -69,7 +69,7 @@ def unbilled_work(t: Tables) -> DataFrame:
 def unused_allowance(t: Tables) -> DataFrame:
     """Contract months with an allowance but no matching delivered work."""
     om = orders_monthly(t.sheets_order_forms).where(F.col("hours_included_monthly") > 0)
-    dm = delivered_monthly(delivered_work(t, None)).select(
+    dm = delivered_monthly(delivered_work(t, None, with_details=False)).select(
         F.col("account_id").alias("_a"), F.col("delivered_month").alias("_m"),
         _type_key("task_type_category").alias("_k"))
     cond = ((F.col("account_id") == F.col("_a")) & (F.col("order_month") == F.col("_m"))
@@ -111,7 +111,7 @@ def contracted_month_islands(t: Tables) -> DataFrame:
 
 
 def _billable_work(t: Tables) -> DataFrame:
-    return keep_billable_done(delivered_work(t, None)).withColumn(
+    return keep_billable_done(delivered_work(t, None, with_details=False)).withColumn(
         "approved_month", truncate_to_month(F.col("approved_at")))
 
 
@@ -130,7 +130,7 @@ def delivered_hours_by_assignee_country(t: Tables) -> DataFrame:
 
 def creator_role_mix(t: Tables) -> DataFrame:
     """Delivered tasks and hours per account and creator role, all accounts."""
-    return delivered_work(t, None).groupBy("account_id", "creator_role").agg(
+    return delivered_work(t, None, with_details=False).groupBy("account_id", "creator_role").agg(
         F.count_distinct("task_id").alias("tasks"), F.sum("hours").cast(SUM_HOURS).alias("hours"))
 
 

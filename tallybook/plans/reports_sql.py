@@ -94,8 +94,3 @@ SELECT lower(regexp_replace(assignee_country, '^\\s+|\\s+$', '', 'g')) AS countr
        COUNT(DISTINCT task_id) AS tasks, CAST(SUM(hours) AS DECIMAL(18,2)) AS hours
 FROM w GROUP BY 1, 2
 """
-
-CREATOR_ROLE_MIX_SQL = f"""
-SELECT account_id, creator_role, COUNT(DISTINCT task_id) AS tasks, CAST(SUM(hours) AS DECIMAL(18,2)) AS hours
-FROM ({DELIVERED_WORK_ALL_ACCOUNTS_SQL}) dw GROUP BY account_id, creator_role
-"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing as rules
-from tallybook.functions.months import list_count, list_fields, serial_to_date
+from tallybook.functions.months import BLANK, list_count, list_fields, serial_to_date
 from tallybook.functions.tasks import (
     creator_role, effective_done_time, task_status_label, truncate_to_day, truncate_to_month,
 )
@@ -98,23 +98,23 @@ def billable_done_tasks(t: Tables) -> DataFrame:
 
 def task_dimensions(t: Tables) -> DataFrame:
     """Accounts with their tasks, each task's project, type, category and run, and the account's
-    teams; every join keeps unmatched rows, accounts without tasks give one row."""
-    accounts = t.accounts.select(F.col("id").alias("account_id"))
-    tasks = tasks_now(t).select(F.col("id"), F.col("account_id").alias("_task_account"), "project_id",
-                                "task_type_id", "test_cycle_id")
-    j = accounts.join(tasks, F.col("account_id") == F.col("_task_account"), "left").drop("_task_account")
+    teams; every join keeps unmatched rows, accounts without tasks give one row.
+
+    The tasks are on the left of every join that involves the account, the side that Spark can split
+    when one account holds a large share of them; accounts without tasks are added afterwards."""
+    j = ops.keep_existing_accounts(tasks_now(t).select("id", "account_id", "project_id", "task_type_id", "test_cycle_id"), t.accounts)
     projects = t.projects.select(F.col("id").alias("_pid"), "managed_by_user")
     types = t.task_types.select(F.col("id").alias("_tid"), "task_type_category_id")
-    spread = F.coalesce(F.col("id"), F.col("account_id"))
-    j = j.withColumn("_spread", spread)
-    j = left_join_nullable(j, projects, "project_id", "_pid", spread="_spread")
-    j = left_join_nullable(j, types, "task_type_id", "_tid", spread="_spread")
+    j = left_join_nullable(j, projects, "project_id", "_pid")
+    j = left_join_nullable(j, types, "task_type_id", "_tid")
     cats = t.task_type_categories.select(F.col("id").alias("_cid"), F.col("title").alias("category_title"))
-    j = left_join_nullable(j, cats, "task_type_category_id", "_cid", spread="_spread")
+    j = left_join_nullable(j, cats, "task_type_category_id", "_cid")
     runs = t.runs.select(F.col("id").alias("_rid"), F.col("start_date").alias("run_start_date"),
                          F.col("end_date").alias("run_end_date"))
-    j = left_join_nullable(j, runs, "test_cycle_id", "_rid", spread="_spread")
-    j = ops.attach_team(j, t.primary_tms)
+    j = left_join_nullable(j, runs, "test_cycle_id", "_rid")
+    with_tasks = tasks_now(t).select("account_id").distinct()
+    idle = t.accounts.select(F.col("id").alias("account_id")).join(with_tasks, "account_id", "left_anti")
+    j = ops.attach_team(j.unionByName(idle, allowMissingColumns=True), t.primary_tms)
     return j.select("account_id", F.col("id").alias("task_id"), "managed_by_user", "task_type_category_id",
                     "category_title", "run_start_date", "run_end_date", "team_name")
 
@@ -167,7 +167,7 @@ def capped_orders_monthly(t: Tables, max_months: int = 50) -> DataFrame:
 
 def serial_days(t: Tables) -> DataFrame:
     tokens = (t.sheets_order_forms.select(F.explode(list_fields(F.col("lookup_months"))).alias("_f"))
-              .select(F.trim("_f").alias("token")).where(F.col("token") != "").distinct())
+              .select(F.trim("_f").alias("token")).where(~F.col("token").rlike(BLANK)).distinct())
     return tokens.select("token", F.col("token").cast("int").alias("serial"),
                          serial_to_date(F.col("token")).alias("day"))
 
@@ -206,12 +206,12 @@ def category_match_keys(t: Tables) -> DataFrame:
 # -- report stages -----------------------------------------------------------------------------
 
 def report_inputs(t: Tables, account_ids=DEFAULT_ACCOUNTS):
-    dm = delivered_monthly(delivered_work(t, account_ids))
+    dm = delivered_monthly(delivered_work(t, account_ids, with_details=False))
     return orders_monthly(t.sheets_order_forms), dm
 
 
 def delivered_monthly_view(t: Tables, account_ids=DEFAULT_ACCOUNTS) -> DataFrame:
-    return delivered_monthly(delivered_work(t, account_ids))
+    return delivered_monthly(delivered_work(t, account_ids, with_details=False))
 
 
 def ordered_delivered(t: Tables) -> DataFrame:

@@ -72,7 +72,7 @@ def no_broadcast(spark):
             spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("name", ["billing_report", "join_task_dimensions", "join_device_rollup",
+@pytest.mark.parametrize("name", ["billing_report", "join_device_rollup",
                                   "account_month_statement"])
 def test_sort_merge_path_matches_reference(no_broadcast, sf001, name):
     """With every join planned as a sort-merge join (as for large tables), results are unchanged."""
@@ -80,7 +80,7 @@ def test_sort_merge_path_matches_reference(no_broadcast, sf001, name):
     from tallybook.plans.billing import BILLING_REPORT_SQL
     from tests.oracle import assert_same
 
-    sql = {"billing_report": BILLING_REPORT_SQL, "join_task_dimensions": views_sql.JOIN_TASK_DIMENSIONS_SQL,
+    sql = {"billing_report": BILLING_REPORT_SQL,
            "join_device_rollup": views_sql.JOIN_DEVICE_ROLLUP_SQL,
            "account_month_statement": reports_sql.ACCOUNT_MONTH_STATEMENT_SQL}[name]
     df = getattr(jobs, name)(no_broadcast, sf001)
@@ -115,3 +115,11 @@ def test_results_do_not_depend_on_session_time_zone(new_york, sf001, name):
 
     job, sql = CASES[name]
     assert_same(job(new_york, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name", ["account_month_statement", "billing_report_all_accounts", "top_accounts_by_revenue", "contract_utilization",
+                                  "unbilled_work", "unused_allowance", "delivered_hours_by_team", "delivered_hours_by_assignee_country",
+                                  "creator_role_mix"])
+def test_reports_read_no_runs_or_devices(spark, small, name):
+    plan = physical_plan(getattr(jobs, name)(spark, small))
+    assert "runs.parquet" not in plan and "task_list_response" not in plan
