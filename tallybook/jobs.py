@@ -2,20 +2,24 @@
 
 These are the entry points a scheduler calls. Each reads what it needs, runs the plan and
 returns the result DataFrame; jobs that write put their output in a new folder under the
-session's shared working folder (``spark.checkpoint.dir``) and register new table names.
+session's shared working folder (``spark.checkpoint.dir``). ``billing_run`` and ``sheet_ingest`` keep their
+tables' names from run to run.
 """
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybook.operators import sheets as sheet_ops
 from tallybook.operators.stage import stage_materialize
 from tallybook.plans import billing as billing_plans
-from tallybook.plans import analytics, audits, delivery, ingest, models, orders, publish, reports, views
-from tallybook.schemas import ORDER_FORM_SCHEMA
-from tallybook.session import fresh_name, fresh_path, fresh_suffix
+from tallybook.plans import analytics, audits, delivery, ingest, models, nightly, orders, publish, reports, views
+from tallybook.schemas import DEFAULT_ACCOUNTS, DEFAULT_CUTOFF, EXCLUDED_CATEGORIES, ORDER_FORM_SCHEMA
+from tallybook.session import fresh_name, fresh_path, fresh_suffix, work_dir
 from tallybook.sources.catalog import drop_table, load_table
 from tallybook.sources.tables import Tables, read_table, table_row_counts
 
@@ -26,9 +30,20 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
 
 # -- the report and its main stages ------------------------------------------------------------
 
-def billing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contracted allowances vs delivered billable hours for the billed account (1078), cutoff 2024-01-01."""
-    return billing_plans.billing_report(_t(spark, data_dir))
+def billing_report(spark: SparkSession, data_dir: str, account_ids: Iterable[int] | None = DEFAULT_ACCOUNTS,
+                   cutoff: str | None = DEFAULT_CUTOFF, excluded: Iterable[int] = EXCLUDED_CATEGORIES,
+                   max_months: int | None = None) -> DataFrame:
+    """Contracted allowances vs delivered billable hours, by default for account 1078 and approvals from 2024 on."""
+    return billing_plans.billing_report(_t(spark, data_dir), account_ids, cutoff, excluded, max_months)
+
+
+def billing_run(spark: SparkSession, data_dir: str, account_ids: Iterable[int] | None = DEFAULT_ACCOUNTS,
+                cutoff: str | None = DEFAULT_CUTOFF, excluded: Iterable[int] = EXCLUDED_CATEGORIES,
+                max_months: int | None = None) -> DataFrame:
+    """The scheduled run: ingest the workbooks and bill with them, replacing the tables ``billing_users``,
+    ``billing_order_forms``, ``billing_delivered_work`` and ``billing_billing_report`` together."""
+    return nightly.billing_run(_t(spark, data_dir), os.path.join(work_dir(spark), "billing-run"), account_ids=account_ids,
+                               cutoff=cutoff, excluded=excluded, max_months=max_months)
 
 
 def delivered_work(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +71,9 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the Users and Order Form tabs of every workbook into new typed tables; per-tab summary."""
-    root = fresh_path(spark, "sheet-ingest")
-    targets = ingest.default_targets(root, suffix="_" + fresh_suffix())
+    """Load the Users and Order Form tabs of every workbook into the tables ``sheets_users_loaded`` and
+    ``sheets_order_forms_loaded``, replacing what earlier runs loaded; per-tab summary."""
+    targets = ingest.default_targets(os.path.join(work_dir(spark), "sheet-ingest"), suffix="_loaded")
     return ingest.sheet_ingest(_grid(spark, data_dir), targets)
 
 
