@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallybook.operators import sheets as sheet_ops
 from tallybook.operators.stage import stage_materialize
 from tallybook.plans import billing as billing_plans
-from tallybook.plans import analytics, audits, delivery, ingest, models, nightly, orders, publish, reports, views
+from tallybook.plans import analytics, audits, delivery, explanations, ingest, invoices, models, nightly, orders, publish, reports, views
 from tallybook.schemas import DEFAULT_ACCOUNTS, DEFAULT_CUTOFF, EXCLUDED_CATEGORIES, ORDER_FORM_SCHEMA
 from tallybook.session import fresh_name, fresh_path, fresh_suffix, work_dir
 from tallybook.sources.catalog import drop_table, load_table
@@ -473,6 +473,33 @@ def billing_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.billing_restatement(_t(spark, data_dir))
 
 
+# -- invoices and explanations -----------------------------------------------------------------
+
+def invoice_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bill by task: hours taken of the month's allowance, overage hours, and what they cost."""
+    return invoices.invoice_line_items(_t(spark, data_dir))
+
+
+def monthly_invoice_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly closing since February 2024 adds to the bills, corrections of earlier months included."""
+    return invoices.monthly_invoice_run(_t(spark, data_dir))
+
+
+def term_hours_burndown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their total hours contracts sold per term have used up by each of their months."""
+    return invoices.term_hours_burndown(_t(spark, data_dir))
+
+
+def billing_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tasks and hours per account by the first reason for which they are not billed."""
+    return explanations.billing_exclusion_reasons(_t(spark, data_dir))
+
+
+def sheet_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading the current workbooks would add, remove or change in the stored users and order forms."""
+    return explanations.sheet_load_changes(_t(spark, data_dir))
+
+
 # -- publishing and restatement ----------------------------------------------------------------
 
 def billing_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
