@@ -39,7 +39,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mixture takes from every document."""
-    mixed = mixing.mix_sources(documents(spark, data_dir))
+    mixed = mixing.mix_sources(documents(spark, data_dir), keep=["doc_id"])
     return mixed.select("row.doc_id", "mix.*")
 
 
@@ -68,7 +68,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_quality(spark: SparkSession, data_dir: str) -> tuple:
     """The quality model of the labelled documents that are not held out."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").where(~held_out())
-    return quality_model.learn_quality(documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id"))
+    chosen = F.broadcast(quality_model.sample_labels(labels))  # 20,000 rows at most; texts stay where they are
+    return quality_model.learn_quality(documents(spark, data_dir).select("doc_id", "text").join(chosen, "doc_id"))
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 For every language a suffix automaton of labelled text is built. A text is then cut, from left to right, into the
 longest phrases that occur in that language's text. The number of phrases, times the bits it takes to point into the
 labelled text, over the length of the text, estimates how many bits a character costs; the cheapest language wins.
+A letter that the language's text lacks always opens a phrase, which then goes on with the longest match after it.
 
 All texts of a batch are parsed in step: the automaton is one table in which a phrase that cannot go on leads
 straight to the start of the next one, so a step is one look-up for each piece of text.
@@ -23,6 +24,9 @@ from tallybook.llm.text import map_batches, text_groups
 #: Texts are parsed in pieces of this many characters; a piece's end also ends a phrase, in every language alike.
 PIECE = 256
 
+#: Pieces that a labelled text is learned from.
+PIECES = 8
+
 
 def letters_only(text: str) -> str:
     """Lower-case letters, with one space for every run of other characters."""
@@ -130,17 +134,25 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
                     documents: int = 60, characters: int = 20_000) -> LanguageModel:
     """Learns from up to ``documents`` documents a language, chosen by a hash of the id, and up to ``characters``
-    characters of their text, shared evenly. Rows without a language or text are ignored."""
+    characters of their text, shared evenly and taken in pieces from all over each text, so that a header that many texts
+    share does not stand for their language. Rows without a language or text are ignored."""
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
     ids = [r[0] for r in known.select(lang_col, id_col).withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents)
            .select(id_col).collect()]
-    sample = known.where(F.col(id_col).isin(ids)).select(lang_col, id_col, F.substring(text_col, 1, characters).alias("text")) \
-        .orderBy(lang_col, id_col).limit(2 * len(ids)).collect()
+    chosen = known.where(F.col(id_col).isin(ids)).select(lang_col, id_col, F.col(text_col).alias("text")) \
+        .withColumn("rows", F.least(F.count("*").over(Window.partitionBy(lang_col)), F.lit(documents)))
+    length = F.floor(F.lit(characters) / F.col("rows") / PIECES).cast("int")
+    places = F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), lambda k: F.substring(
+        F.col("text"), (1 + k * F.greatest(F.length("text") - length, F.lit(0)) / (PIECES - 1)).cast("int"), length))
+    whole = F.length("text") <= length * PIECES
+    parts = chosen.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(places, " ")))
+    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col, "text")  # ids may repeat
+    sample = parts.withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents).orderBy(lang_col, "n").collect()
     texts: dict[str, list[str]] = {}
     for row in sample:
         texts.setdefault(row[0], []).append(row["text"])
-    return LanguageModel({lang: " ".join(t[:characters // len(ts)] for t in ts) for lang, ts in texts.items()})
+    return LanguageModel({lang: " ".join(ts) for lang, ts in texts.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang_pred",

@@ -97,8 +97,8 @@ def _shuffled(col: Column, seed: int) -> Column:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), share: float = 1.5, most: float = 2.0,
                 shards: int = 16, blocks: int = 256, seed: int = 0, id_col: str = "doc_id",
-                text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Every input row with a struct ``mix``: ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken,
+                text_col: str = "text", source_col: str = "source", keep: list[str] | None = None) -> DataFrame:
+    """Every input row (``row``: all its columns, or those to ``keep``, so that no others move) with a struct ``mix``: ``size`` (words), ``source_size``, ``target``, ``taken`` (words taken,
     repeats counted) and ``shards`` (one entry for each time the document is taken).
 
     A source with target t and size s takes all its documents t / s times, rounded down, and then documents in
@@ -144,7 +144,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
         F.sort_array(F.collect_list(F.struct("round", "shard"))).alias("units"))
     plan = table.select("key", "block", "source_size", "target", "rounds", "last").join(placed, ["key", "block"], "left").checkpoint()
 
-    columns = docs.columns
+    columns = docs.columns if keep is None else keep
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), facts.alias("f")).select("row", "f.*")
     times = F.col("rounds") + F.when(F.col("place") <= F.col("last"), 1).otherwise(0)
     out = packed.join(plan, ["key", "block"]).withColumn("times", times.cast("int"))
@@ -155,8 +155,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3.0, 1.0, 2.0), s
 
 
 def write_order(mixed: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """The mixture itself: each document as often as it is taken, by shard and shuffled within it, with its
-    original columns only."""
+    """The mixture itself: each document as often as it is taken, one partition for each shard and shuffled within it,
+    with its original columns only."""
     rows = mixed.select("row", F.posexplode("mix.shards").alias("time", "shard"))
     order = F.xxhash64(F.lit(seed + 1), "row", "time")
-    return rows.withColumn("order", order).repartition(shards, "shard").sortWithinPartitions("shard", "order").select("row.*")
+    return rows.withColumn("order", order).repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("order").select("row.*")

@@ -16,25 +16,33 @@ from tallybook.llm.text import WORD, whole_text
 Rule = tuple[tuple[str, float, bool], ...]  # (statistic, threshold, whether above it)
 
 
-def with_text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds a struct ``_statistics`` of numbers that do not depend on who wrote the text or where it is from."""
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def with_text_statistics(docs: DataFrame, text_col: str = "text", out: str = "_statistics") -> DataFrame:
+    """Adds a struct ``out`` of numbers that do not depend on who wrote the text or where it is from."""
     text = whole_text(text_col)
-    rows = docs.withColumns({"_words": F.filter(F.split(text, r"[\x20\x09-\x0D]+", -1), lambda w: w != ""),
-                             "_lines": F.filter(F.split(text, "\n", -1), lambda x: F.regexp_like(x, F.lit(WORD)))})
-    n = F.greatest(F.size("_words"), F.lit(1)).cast("double")
+    words, lines = unused_name(docs, "_words"), unused_name(docs, "_lines")
+    rows = docs.withColumns({words: F.filter(F.split(text, r"[\x20\x09-\x0D]+", -1), lambda w: w != ""),
+                             lines: F.filter(F.split(text, "\n", -1), lambda x: F.regexp_like(x, F.lit(WORD)))})
+    n = F.greatest(F.size(words), F.lit(1)).cast("double")
     chars = F.greatest(F.length(text), F.lit(1)).cast("double")
 
     def share(characters: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{characters}]+", "")) / chars
 
     statistics = {
-        "words": F.size("_words").cast("double"), "word_length": chars / n,
-        "distinct_words": F.size(F.array_distinct("_words")) / n, "capitals": share("A-Z"), "digits": share("0-9"),
+        "words": F.size(words).cast("double"), "word_length": chars / n,
+        "distinct_words": F.size(F.array_distinct(words)) / n, "capitals": share("A-Z"), "digits": share("0-9"),
         "symbols": share(r"#*$%&|<>{}\[\]=_~^\\"), "exclamations": share("!?"), "stops": share(".,;:"),
-        "lines": F.size("_lines") / n,
-        "repeated_lines": 1 - F.size(F.array_distinct("_lines")) / F.greatest(F.size("_lines"), F.lit(1)),
+        "lines": F.size(lines) / n,
+        "repeated_lines": 1 - F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1)),
     }
-    return rows.withColumn("_statistics", F.struct(*(c.alias(name) for name, c in statistics.items()))).drop("_words", "_lines")
+    return rows.withColumn(out, F.struct(*(c.alias(name) for name, c in statistics.items()))).drop(words, lines)
 
 
 def _grow(x: np.ndarray, cuts: list[np.ndarray], gradient: np.ndarray, rows: np.ndarray, depth: int, least: int,
@@ -85,6 +93,11 @@ def fit_rules(x: np.ndarray, y: np.ndarray, names: list[str], trees: int = 20, d
     return float(w[0]), rules
 
 
+def sample_labels(labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", most_rows: int = 20_000) -> DataFrame:
+    """At most ``most_rows`` rows that have a label, chosen by a hash of the id: what to learn from, before any text is read."""
+    return labels.where(F.col(label_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(most_rows)
+
+
 def learn_quality(labelled: DataFrame, label_col: str = "quality", text_col: str = "text", id_col: str = "doc_id",
                   most_rows: int = 20_000) -> tuple[float, list[tuple[float, Rule]]]:
     """Learns from at most ``most_rows`` labelled rows, chosen by a hash of the id; rows without a label are ignored."""
@@ -97,13 +110,13 @@ def learn_quality(labelled: DataFrame, label_col: str = "quality", text_col: str
     return fit_rules(rows[names].to_numpy(float), rows[label_col].to_numpy(float), names)
 
 
-def quality_score(model: tuple[float, list[tuple[float, Rule]]]) -> Column:
-    """The model as a column over ``_statistics``: the probability of a good text."""
+def quality_score(model: tuple[float, list[tuple[float, Rule]]], statistics: str = "_statistics") -> Column:
+    """The model as a column over the statistics: the probability of a good text."""
     total, rules = F.lit(model[0]), model[1]
     for weight, rule in rules:
         holds = F.lit(True)
         for name, threshold, above in rule:
-            value = F.col(f"_statistics.{name}")
+            value = F.col(f"{statistics}.{name}")
             holds = holds & ((value > threshold) if above else (value <= threshold))
         total = total + F.when(holds, weight).otherwise(0.0)
     return 1 / (1 + F.exp(-total))
@@ -111,5 +124,7 @@ def quality_score(model: tuple[float, list[tuple[float, Rule]]]) -> Column:
 
 def score_quality(docs: DataFrame, model: tuple[float, list[tuple[float, Rule]]], text_col: str = "text",
                   score_col: str = "quality_score") -> DataFrame:
-    """All rows and columns of ``docs`` with ``score_col`` between 0 and 1. Null text scores as empty text does."""
-    return with_text_statistics(docs, text_col).withColumn(score_col, quality_score(model)).drop("_statistics")
+    """All rows and columns of ``docs`` with ``score_col`` between 0 and 1; an earlier column of that name is replaced. Null text
+    scores as empty text does, rows that repeat score alike, and an empty table stays empty."""
+    own = unused_name(docs, "_statistics")
+    return with_text_statistics(docs, text_col, own).withColumn(score_col, quality_score(model, own)).drop(own)

@@ -174,7 +174,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, most_bits: int
                          text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose id names their group: one document of each group, with all its columns.
 
-    Rows with a null id have no name to be kept by and stay.
+    Rows with a null id have no name to be kept by and stay. Rows that repeat an id stay or go together.
     """
     dropped = near_duplicate_groups(docs, shingle_words, most_bits, id_col, text_col) \
         .where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()

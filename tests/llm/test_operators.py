@@ -222,3 +222,89 @@ def test_masked_network_learns_from_every_character(docs, empty):
     owner = np.repeat([0, 2, 3], [1, 50, 7])
     taken = [masked_lm.places_of_round(np.arange(58), owner, turn, 3) for turn in range(3)]
     assert sorted(np.concatenate(taken)) == list(range(58))
+
+
+def test_quality_statistics_keep_all_columns(spark):
+    # Column names made up to clash with those that the statistics need on the way.
+    rows = spark.createDataFrame([(1, "a b\nc", 7, 8, 9), (2, None, 7, 8, 9)], "doc_id bigint, text string, _words int, _lines int, _statistics int")
+    model = (0.5, [(1.0, (("words", 2.0, True),))])
+    scored = by_id(quality_model.score_quality(rows, model))
+    assert {tuple(r)[2:5] for r in scored.values()} == {(7, 8, 9)}
+    assert [round(scored[i]["quality_score"], 6) for i in (1, 2)] == [round(1 / (1 + np.exp(-x)), 6) for x in (1.5, 0.5)]
+    assert quality_model.score_quality(rows.where("false"), model).count() == 0
+    assert quality_model.learn_quality(rows.where("false").withColumn("quality", F.lit(1))) == (0.0, [])
+
+
+def test_labels_are_sampled_by_id_alone(spark):
+    labels = spark.range(500).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 5 > 0, F.col("id") % 2).alias("quality"))
+    chosen = {r["doc_id"] for r in quality_model.sample_labels(labels, most_rows=100).collect()}
+    smaller = {r["doc_id"] for r in quality_model.sample_labels(labels, most_rows=10).collect()}
+    assert len(chosen) == 100 and all(i % 5 for i in chosen) and smaller < chosen
+
+
+def test_rules_hold_where_their_statistics_say(spark):
+    rng = np.random.default_rng(4)
+    x = np.stack([rng.random(600), rng.random(600)], axis=1)
+    y = ((x[:, 0] > 0.5) & (x[:, 1] > 0.3)).astype(float)
+    intercept, rules = quality_model.fit_rules(x, y, ["p", "q"])
+    table = spark.createDataFrame([(i, tuple(map(float, r))) for i, r in enumerate(x)], "doc_id bigint, _statistics struct<p: double, q: double>")
+    found = by_id(table.withColumn("score", quality_model.quality_score((intercept, rules))))
+    for i, row in enumerate(x):
+        value = dict(zip("pq", row))
+        total = intercept + sum(w for w, rule in rules if all((value[f] > t) == above for f, t, above in rule))
+        assert abs(found[i]["score"] - 1 / (1 + np.exp(-total))) < 1e-9
+    assert np.mean([(found[i]["score"] > 0.5) == (y[i] > 0) for i in range(600)]) > 0.97
+
+
+def made_up_language(lang, header, documents, seed):
+    rng = np.random.default_rng([ord(lang), seed])
+    words = ["".join(np.random.default_rng([ord(lang), k]).choice(list("abcdefgh"), 6)) for k in range(80)]
+    return [header + " ".join(rng.choice(words, 150)) for _ in range(documents)]
+
+
+def test_languages_under_a_shared_header(spark):
+    header = " ".join(f"notice{chr(97 + k % 26)}" for k in range(62))[:500] + " "  # made up: half of each text opens alike
+    rows = [(k * 10 + i, lang, text) for k, lang in enumerate("xyz") for i, text in enumerate(made_up_language(lang, header, 10, 1))]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"), documents=10, characters=3000)
+    tests = [(k * 20 + i, lang, text) for k, lang in enumerate("xyz") for i, text in enumerate(made_up_language(lang, header, 20, 2))]
+    found = by_id(language.identify_languages(spark.createDataFrame(tests, "doc_id bigint, lang string, text string"), model))
+    assert all(found[i]["lang_pred"] == lang for i, lang, _ in tests)
+
+
+def test_phrases_are_the_longest_matches():
+    learned = {lang: " ".join(made_up_language(lang, "", 2, 3)) for lang in "xy"}
+    model = language.LanguageModel(learned)
+    texts = ["", "abc", *made_up_language("x", "", 2, 4), *made_up_language("y", "Header. ", 2, 5)]
+    costs, _ = model.costs(texts)
+    for text, cost in zip(texts, costs):
+        text = language.letters_only(text)
+        for lang, bits, found in zip(model.languages, model.bits, cost):
+            known, phrases = language.letters_only(learned[lang]), 0
+            for start in range(0, len(text), language.PIECE):
+                piece, at = text[start:start + language.PIECE], 0
+                while at < len(piece):
+                    end = at + 1
+                    while end < len(piece) and piece[at:end + 1] in known:
+                        end += 1
+                    phrases, at = phrases + 1, end
+            assert abs(found - phrases * bits / max(len(text), 1)) < 1e-6
+
+
+def test_language_ties_and_empty_tables(spark, empty):
+    same = spark.createDataFrame([(i, "pq"[i % 2], "one and the same text", 1) for i in range(4)], "doc_id bigint, lang string, text string, score int")
+    model = language.learn_languages(same)
+    found = language.identify_languages(same, model).collect()
+    assert {(r["lang_pred"], r["score"]) for r in found} == {("p", 0.0)}  # the first by name
+    assert language.identify_languages(same.where("false"), model).count() == 0
+    nothing = language.learn_languages(same.where("false"))
+    assert {r["score"] for r in language.identify_languages(same, nothing).collect()} == {0.0}
+
+
+def test_each_shard_of_the_mixture_is_one_partition(spark):
+    rows = spark.range(400).select(F.col("id").alias("doc_id"), F.lit("w w w").alias("text"), (F.col("id") % 3).cast("string").alias("source"))
+    mixed = mixing.mix_sources(rows, shards=7, blocks=16)
+    out = mixing.write_order(mixed, 7).withColumn("part", F.spark_partition_id())
+    taken = Counter({(r["doc_id"], s): n for r in mixed.select("row.doc_id", "mix.shards").collect() for s, n in Counter(r["shards"]).items()})
+    assert Counter((r["doc_id"], r["part"]) for r in out.collect()) == taken and out.columns[:-1] == rows.columns
+    slim = mixing.mix_sources(rows, shards=7, blocks=16, keep=["doc_id"]).select("row.*", "mix.*")
+    assert sorted(map(tuple, slim.collect())) == sorted(map(tuple, mixed.select("row.doc_id", "mix.*").collect()))
