@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from tallybook.llm import bpe, exact_dedup, jobs, mixing, quality_model, simhash
 from tallybook.session import fresh_path
 
-SHARDS = 32
+#: Bytes of text in one shard of the mixture.
+SHARD_BYTES = 32 << 20
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier scores below 0.7."""
+    """Drops documents that the quality classifier scores below 0.7. Without usable labels there is no classifier, and the
+    job fails instead of dropping the whole corpus."""
     model = jobs.learned_quality(spark, sf_dir)
+    if not model[1]:
+        raise ValueError("no rule of quality can be learned: labels.parquet holds too few labels of documents that are not held out")
     return quality_model.score_quality(docs, model, score_col="_quality").where(F.col("_quality") >= 0.7).drop("_quality")
 
 
@@ -31,7 +36,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes documents by source weight, some of them twice, in shuffled shards."""
-    return mixing.write_order(mixing.mix_sources(docs, shards=SHARDS), SHARDS)
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = max(1, math.ceil(1.5 * size / SHARD_BYTES))
+    return mixing.write_order(mixing.mix_sources(docs, share=1.5, shards=shards), shards)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
