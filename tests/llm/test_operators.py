@@ -283,8 +283,9 @@ def test_phrases_are_the_longest_matches():
             for start in range(0, len(text), language.PIECE):
                 piece, at = text[start:start + language.PIECE], 0
                 while at < len(piece):
+                    begin = at + (piece[at] not in known)  # an unknown letter opens the phrase
                     end = at + 1
-                    while end < len(piece) and piece[at:end + 1] in known:
+                    while end < len(piece) and piece[begin:end + 1] in known:
                         end += 1
                     phrases, at = phrases + 1, end
             assert abs(found - phrases * bits / max(len(text), 1)) < 1e-6
