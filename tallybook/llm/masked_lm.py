@@ -1,6 +1,7 @@
 """Scoring text by masked pseudo-likelihood.
 
-Tokens are characters, folded to lower case: the most frequent ones of the whole corpus and one class for the rest.
+Tokens are characters, folded to lower case: the most frequent ones of the whole corpus and one class for the rest. A
+character of that class also costs what it takes to tell it from the others, by how often the corpus has it.
 A small network sees the characters on both sides of a place and predicts the one there; the sum of its log
 probabilities over every place is the text's score. Training runs where the data are: in each round every partition
 continues from the common weights on its share of the places of all its texts, and the weights are averaged in Spark,
@@ -33,6 +34,7 @@ class Network:
     alphabet: dict[int, int]  # code point -> class; 0 is the edge of a text, 1 any other character
     weights: list[np.ndarray]
     n_learned: int = 0  # places learned from
+    within: np.ndarray | None = None  # by code point: log probability within the class of all other characters
 
     def classes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts in one array with edges around each; the places of characters, and the text of each."""
@@ -47,6 +49,11 @@ class Network:
         owner = np.repeat(np.arange(len(texts)), sizes)
         return out, np.arange(len(owner)) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes), owner
 
+    def told_apart(self, texts: list[str]) -> np.ndarray:
+        """For each text the log probability of its characters outside the alphabet, given that they are outside."""
+        points = (np.frombuffer(t.lower().encode("utf-32-le", "replace"), "<u4") for t in texts)
+        return np.array([0.0 if self.within is None else self.within[p].sum(dtype=float) for p in points])
+
 
 def first_weights(seed: int = 0) -> list[np.ndarray]:
     rng = np.random.default_rng(seed)
@@ -128,9 +135,15 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["point", "n"])
 
-    frequent = map_batches(texts, counted, "point bigint, n bigint").groupBy("point").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "point").limit(CLASSES - 2).collect()
-    network = Network({int(r["point"]): k + 2 for k, r in enumerate(frequent)}, first_weights())
+    # One row a code point, so never more than Unicode has.
+    counts = map_batches(texts, counted, "point bigint, n bigint").groupBy("point").agg(F.sum("n").alias("n")).toPandas() \
+        .sort_values(["n", "point"], ascending=[False, True])
+    frequent, others = counts["point"].to_numpy()[:CLASSES - 2], counts.iloc[CLASSES - 2:]
+    seen = np.ones(0x110000)  # characters that the corpus lacks count once
+    seen[others["point"].to_numpy(np.int64)] += others["n"].to_numpy(float)
+    seen[frequent.astype(np.int64)] = 0
+    within = np.log(np.where(seen, seen / seen.sum(), 1)).astype(np.float32)
+    network = Network({int(point): k + 2 for k, point in enumerate(frequent)}, first_weights(), within=within)
     for turn in range(rounds):
         shared = docs.sparkSession.sparkContext.broadcast(network)
         step = rate / (1 + turn)
@@ -154,7 +167,7 @@ def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate
             ends = np.cumsum([int(np.prod(s)) for s in SHAPES])
             parts = np.split(means["mean"].to_numpy(np.float32), ends[:-1])
             network = Network(network.alphabet, [w.reshape(s).copy() for w, s in zip(parts, SHAPES)],
-                              network.n_learned + int(means["n"].iloc[0]))
+                              network.n_learned + int(means["n"].iloc[0]), within)
             # Bounded weights keep every exponential within range.
             np.clip(network.weights[2], -4, 4, out=network.weights[2])
             np.clip(network.weights[3], -16, 16, out=network.weights[3])
@@ -173,7 +186,7 @@ def score_texts(docs: DataFrame, network: Network, text_col: str = "text") -> Da
             for group in text_groups(batch.column(text_col)):
                 codes, places, owner = shared.value.classes(group)
                 logs = log_probabilities(shared.value, codes, places)
-                parts.append((np.bincount(owner, minlength=len(group)), np.bincount(owner, logs, len(group))))
+                parts.append((np.bincount(owner, minlength=len(group)), np.bincount(owner, logs, len(group)) + shared.value.told_apart(group)))
             sizes, sums = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros(0))
             new = [pa.array(sizes), pa.array(sums), pa.array(sums / np.maximum(sizes, 1))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *new],

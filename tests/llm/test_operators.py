@@ -309,3 +309,17 @@ def test_each_shard_of_the_mixture_is_one_partition(spark):
     assert Counter((r["doc_id"], r["part"]) for r in out.collect()) == taken and out.columns[:-1] == rows.columns
     slim = mixing.mix_sources(rows, shards=7, blocks=16, keep=["doc_id"]).select("row.*", "mix.*")
     assert sorted(map(tuple, slim.collect())) == sorted(map(tuple, mixed.select("row.doc_id", "mix.*").collect()))
+
+
+def test_characters_that_the_corpus_lacks_cost_more_than_fluent_text(spark):
+    rng = np.random.default_rng(6)
+    fluent = [" ".join(rng.choice("the tide rose over old stone walls and fell again".split(), 40)) for _ in range(60)]
+    # Made up: one text of random characters in a script that the corpus has in a single, repeated word only.
+    odd = ["".join(map(chr, rng.integers(0x4E00, 0x9000, 200))), "\u6f6e\u6c50 " * 60]
+    corpus = spark.createDataFrame([*enumerate([*fluent, *["".join(map(chr, range(0xC0, 0x118))) * 20], odd[1]])], "doc_id bigint, text string")
+    network = masked_lm.learn_network(corpus)
+    scores = by_id(masked_lm.score_texts(spark.createDataFrame([*enumerate([fluent[0], *odd, None])], "doc_id bigint, text string"), network))
+    known, random, repeated, none = (scores[i]["mean_log_likelihood"] for i in range(4))
+    assert random < repeated < known and random < known - 5 and none == 0
+    assert abs(np.exp(network.within[network.within < 0].astype(float)).sum() - 1) < 1e-3
+    assert masked_lm.score_texts(corpus.where("false"), network).count() == 0
