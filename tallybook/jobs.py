@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tallybook.operators import sheets as sheet_ops
 from tallybook.operators.stage import stage_materialize
 from tallybook.plans import billing as billing_plans
-from tallybook.plans import analytics, audits, delivery, explanations, ingest, invoices, models, nightly, orders, publish, reports, views
+from tallybook.plans import (
+    analytics, audits, delivery, double_counting, explanations, ingest, invoices, models, nightly, orders, outlook, publish, reports, views,
+)
 from tallybook.schemas import DEFAULT_ACCOUNTS, DEFAULT_CUTOFF, EXCLUDED_CATEGORIES, ORDER_FORM_SCHEMA
 from tallybook.session import fresh_name, fresh_path, fresh_suffix, work_dir
 from tallybook.sources.catalog import drop_table, load_table
@@ -500,6 +502,26 @@ def sheet_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.sheet_load_changes(_t(spark, data_dir))
 
 
+def billing_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bills that repeated users, teams, form rows or contract months change, as billed and as they should be."""
+    return double_counting.billing_overstatement(_t(spark, data_dir))
+
+
+def overlapping_time_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks of one tester's time reports that overlap on the clock, with the time booked more than once."""
+    return double_counting.overlapping_time_reports(_t(spark, data_dir))
+
+
+def accrued_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue earned by done work that still waits for approval, per account, month and work type."""
+    return outlook.accrued_revenue(_t(spark, data_dir))
+
+
+def contract_renewal_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next monthly allowance for each contract that is about to end, with the revenue to expect."""
+    return outlook.contract_renewal_proposal(_t(spark, data_dir))
+
+
 # -- publishing and restatement ----------------------------------------------------------------
 
 def billing_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:

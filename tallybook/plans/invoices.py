@@ -6,12 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions import billing as rules
-from tallybook.functions.months import BLANK, list_fields, serial_to_date
 from tallybook.functions.tasks import truncate_to_day, truncate_to_month
-from tallybook.operators.contracts import unpivot_order_types
 from tallybook.operators.tasks import after_cutoff, attach_category, keep_billable_done
 from tallybook.plans.delivery import TASK_COLUMNS, attach_people, delivered_monthly, delivered_work, keep_billable
-from tallybook.plans.orders import orders_monthly
+from tallybook.plans.orders import orders_monthly, orders_monthly_once
 from tallybook.schemas import DEFAULT_CUTOFF, HOURS, REVENUE, SUM_HOURS
 from tallybook.sources.tables import Tables
 
@@ -105,11 +103,9 @@ def monthly_invoice_run(t: Tables) -> DataFrame:
 def term_hours_burndown(t: Tables) -> DataFrame:
     """How contracts sold per term use up their total hours, month by month; copied form rows count once, and work approved
     at any time counts."""
-    forms = t.sheets_order_forms.where(F.col("hours_usage") == "Per term").distinct()
-    serials = F.filter(list_fields(F.col("lookup_months")), lambda x: ~x.rlike(BLANK))
-    months = F.array_distinct(F.transform(serials, lambda x: truncate_to_month(serial_to_date(x))))
+    forms = t.sheets_order_forms.where(F.col("hours_usage") == "Per term")
     contract = [*forms.columns, "order_type"]
-    terms = unpivot_order_types(forms, keep=forms.columns).where("hours_included IS NOT NULL").withColumn("month", F.explode(months))
+    terms = orders_monthly_once(forms).where("hours_included IS NOT NULL").withColumnRenamed("order_month", "month")
     worked = delivered_monthly(delivered_work(t, None, cutoff=None, with_details=False)).groupBy(
         F.col("account_id").alias("_account"), F.col("delivered_month").alias("_month"), F.lower("task_type_category").alias("_type")).agg(
         F.sum("delivered_hours").alias("_hours"))

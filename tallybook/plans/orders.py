@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.functions.billing import monthly_allowance
-from tallybook.operators.contracts import explode_month_list, work_type_structs
+from tallybook.functions.months import BLANK, list_count, list_fields, serial_to_date
+from tallybook.functions.tasks import truncate_to_month
+from tallybook.operators.contracts import explode_month_list, unpivot_order_types, work_type_structs
 
 ORDERS_MONTHLY_COLUMNS = [
     "account_id", "order_month", "month_count", "order_type", "hours_usage", "hours_included_monthly", "rate",
@@ -36,6 +38,19 @@ def orders_monthly(forms: DataFrame, max_months: int | None = None, with_form_id
     return out.select(*cols)
 
 
+def orders_monthly_once(forms: DataFrame) -> DataFrame:
+    """The contract schedule without repeats: copied form rows count once, and so does a month that a form lists twice.
+
+    The form's own columns are kept. ``month_count``, and with it the monthly share of a term's hours, is that of the
+    whole list, as in ``orders_monthly``.
+    """
+    serials = F.filter(list_fields(F.col("lookup_months")), lambda x: ~x.rlike(BLANK))
+    months = F.array_distinct(F.transform(serials, lambda x: truncate_to_month(serial_to_date(x))))
+    rows = unpivot_order_types(forms.distinct(), keep=forms.columns).withColumns({
+        "order_month": F.explode(months), "month_count": list_count(F.col("lookup_months"))})
+    return rows.withColumn("hours_included_monthly", monthly_allowance(F.col("hours_usage"), F.col("hours_included"), F.col("month_count")))
+
+
 # Reference SQL (DuckDB dialect): each form's work types as a list of structs, each month list split into its fields.
 
 ORDER_STAGING_SQL = """
