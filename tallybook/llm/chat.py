@@ -1,8 +1,9 @@
 """Chat formatting in budgeted windows.
 
-A conversation is cut into windows of whole turns by the running sum of its turns' tokens. Each window repeats the
-conversation's system turn and the last turns of the window before it, up to a limit, so that replies keep their
-context; what is repeated is masked, so every assistant text is a training target exactly once.
+A conversation is cut into windows of whole turns by the running sum of its turns' tokens: a window takes turns for as long
+as they fit beside the conversation's system turn and some history. Each window repeats that system turn and the last turns of
+the window before it, up to a limit, so that replies keep their context; what is repeated is masked, so every assistant text is
+a training target exactly once.
 
 The template writes a turn as ``### role: text</turn>`` and a line feed. Inside roles and texts the characters
 ``\\``, ``#``, ``<`` and ``:`` (roles only) are escaped, so no text can form a control string, and reading back is exact.
@@ -42,30 +43,49 @@ def format_conversations(turns: DataFrame, budget: int = 1024, history: int = 25
     """One row per window of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``): ``conv_id``, ``window``, ``formatted``,
     ``repeated`` (how many leading turns are context only) and ``loss`` (start and length, in characters, of each target).
 
-    A window holds about ``budget`` tokens of new turns and at most ``history`` of repeated ones, a token being a word or
-    a turn's frame; a longer turn stays whole. Null roles and texts are empty; turns with equal numbers follow by role
-    and text, repeated rows included; other columns are ignored.
+    A window holds at most ``budget`` tokens, a token being a word or half a turn's frame, and at most ``history`` of them are
+    repeated turns besides the system turn. Only a turn that does not fit together with the system turn makes a longer window,
+    in which nothing else is new or repeated. Null roles and texts are empty; turns with equal numbers follow by role and text,
+    repeated rows included; other columns are ignored.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumns({"tokens": word_count(F.col("text")) + 2, "part": F.floor(F.col("turn") / GROUP)})
     inside = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumns({"upto": F.sum("tokens").over(inside), "place": F.row_number().over(Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text"))})
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("conv_id", "part").agg(F.sum("tokens").alias("sum"), F.count("*").alias("n")).select(
+    until = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, 0)
+    system_tokens = F.max(F.when((F.col("place") == 1) & (F.col("role") == "system"), F.col("tokens")))
+    parts = rows.groupBy("conv_id", "part").agg(F.sum("tokens").alias("sum"), F.count("*").alias("n"), system_tokens.alias("system")).select(
         F.struct("conv_id", "part").alias("key"), F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("tokens_before"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("turns_before"))
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("turns_before"), F.coalesce(F.first("system").over(until), F.lit(0)).alias("system_tokens"))
     placed = rows.join(parts, F.struct("conv_id", "part").eqNullSafe(F.col("key"))).select(
-        "conv_id", (F.col("place") + F.col("turns_before")).alias("place"), "role", "text", "tokens",
-        (F.col("upto") + F.col("tokens_before")).alias("upto"))
-    placed = placed.withColumn("window", F.floor((F.col("upto") - F.col("tokens")) / budget))
-    turn = F.struct("place", "role", "text")
-    # A turn whose tokens end near the next window's start is repeated there.
-    near = F.col("upto") - F.col("tokens") >= (F.col("window") + 1) * budget - history
-    windows = F.when(near, F.array("window", F.col("window") + 1)).otherwise(F.array("window"))
-    spread = placed.select("conv_id", F.col("window").alias("own"), F.explode(windows).alias("window"), turn.alias("t"))
-    grouped = spread.groupBy("conv_id", "window").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("t.place").alias("place"), F.col("t.role").alias("role"), F.col("t.text").alias("text"),
-                                             (F.col("own") == F.col("window")).alias("new")))).alias("turns")).where("exists(turns, t -> t.new)")
+        "conv_id", (F.col("place") + F.col("turns_before")).alias("place"), "role", "text", "tokens", "system_tokens",
+        (F.col("upto") + F.col("tokens_before") - F.col("tokens")).alias("start")).withColumn("stretch", F.floor(F.col("place") / GROUP))
+    # A window is named by the running sum at its start. Starts are chosen for one stretch of turns at a time.
+    room = F.greatest(budget - history - F.col("system_tokens"), F.lit(0))
+    stretches = placed.groupBy("conv_id", "stretch", "system_tokens").agg(F.sort_array(F.collect_list(F.struct("start", "tokens"))).alias("turns"))
+
+    def chosen(starts: Column, turn: Column) -> Column:
+        last = F.element_at(starts, -1)
+        full = (turn["start"] > last) & (turn["start"] + turn["tokens"] - last > room)
+        return F.when(full, F.array_append(starts, turn["start"])).otherwise(starts)
+
+    starts = F.aggregate("turns", F.array(F.col("turns")[0]["start"]), chosen)
+    end = F.element_at("turns", -1)["start"] + F.element_at("turns", -1)["tokens"]
+    bounds = stretches.select(F.struct("conv_id", "stretch").alias("key"), F.array_append(starts, end).alias("bounds"))
+    placed = placed.join(bounds, F.struct("conv_id", "stretch").eqNullSafe(F.col("key"))).withColumns({
+        "window": F.array_max(F.filter("bounds", lambda x: x <= F.col("start"))), "next": F.array_min(F.filter("bounds", lambda x: x > F.col("start")))})
+    windows = F.when(F.col("next") - F.col("start") <= history, F.array("window", "next")).otherwise(F.array("window"))
+    spread = placed.select("conv_id", "system_tokens", F.explode(windows).alias("in"),
+                           F.struct("place", "role", "text", "start", "tokens", "window").alias("turn"))
+    grouped = spread.groupBy("conv_id", F.col("in").alias("window")).agg(
+        F.max("system_tokens").alias("system_tokens"), F.sum(F.when(F.col("turn.window") == F.col("in"), F.col("turn.tokens"))).alias("new_tokens"),
+        F.sort_array(F.collect_list("turn")).alias("turns")).where("new_tokens IS NOT NULL")
+    # A long turn leaves less room for history.
+    fits = F.col("window") - F.least(F.lit(history), budget - F.col("system_tokens") - F.col("new_tokens"))
+    kept = F.filter("turns", lambda t: (t["window"] == F.col("window")) | (t["start"] >= fits))
+    grouped = grouped.select("conv_id", "window", F.transform(kept, lambda t: F.struct(
+        t["place"].alias("place"), t["role"].alias("role"), t["text"].alias("text"), (t["window"] == F.col("window")).alias("new"))).alias("turns"))
     system = placed.where((F.col("place") == 1) & (F.col("role") == "system")).select(
         F.struct("conv_id").alias("key"), F.array(F.struct("place", "role", "text", F.lit(False).alias("new"))).alias("system"))
     grouped = grouped.join(system, F.struct("conv_id").eqNullSafe(F.col("key")), "left")

@@ -201,6 +201,28 @@ def test_conversations_read_back(spark):
     assert chat.read_back(chat.format_conversations(turns.where("false"))).count() == 0
 
 
+def test_windows_keep_their_budget(spark):
+    # Made-up turns of very different lengths; conversation 2 has a long system turn, 3 none.
+    lengths = [(k * k * 7) % 61 for k in range(600)] + [170, 3, 95, 700, 2, 1]
+    rows = [(c, k + 1, ["assistant", "user"][k % 2], f"w{k} " * n) for c in (1, 2, 3) for k, n in enumerate(lengths)]
+    rows += [(1, 0, "system", "be kind"), (2, 0, "system", "rule " * 90)]
+    found = chat.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), budget=200, history=50).collect()
+    system, new = {1: 4, 2: 92, 3: 0}, {1: 0, 2: 0, 3: 0}
+    for window in found:
+        turns = window["formatted"].split(chat.END)[:-1]
+        sizes = [len(t.split(": ", 1)[1].split()) + 2 for t in turns]
+        own, repeated = sizes[window["repeated"]:], sizes[:window["repeated"]]
+        new[window["conv_id"]] += len(own)
+        if system[window["conv_id"]]:
+            assert turns[0].startswith("### system")
+            repeated = repeated[1:]
+        assert sum(repeated) <= 50
+        assert sum(sizes) <= 200 or (len(own) == 1 and not repeated)
+    assert new == {1: len(lengths) + 1, 2: len(lengths) + 1, 3: len(lengths)}
+    # Without a system turn a window has 150 tokens for new turns, and is filled until the next turn does not fit.
+    assert sum(w["conv_id"] == 3 for w in found) < 1.4 * sum(n + 2 for n in lengths) / 150
+
+
 def test_models_learn_and_score(spark):
     words = {"x": "kalo mira tuse", "y": "brunk schotz plint"}
     rows = [(i, lang, " ".join(words[lang].split()[(i * k) % 3] for k in range(40)) + ("" if i % 4 else "!!" * 40), int(i % 4 > 0))
