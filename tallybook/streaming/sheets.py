@@ -1,11 +1,12 @@
 """Continuous spreadsheet ingest: workbooks exported into a folder are loaded as they land.
 
-The typed tables and the per-tab summary are stored partitioned by workbook. Each micro-batch
-ingests its workbooks exactly as the batch ingest does and replaces those workbooks' partitions
-with a dynamic partition overwrite, so a workbook exported again replaces all its earlier
-records and a replayed micro-batch rewrites the same partitions. Every ingested workbook also
-gets one marker row per table (``_row_idx`` NULL) so that a workbook that now yields no records
-still replaces its old ones; readers skip markers.
+The typed tables are stored partitioned by workbook, the summary by workbook and tab. Each
+micro-batch ingests its tabs exactly as the batch ingest does and replaces their partitions with
+a dynamic partition overwrite, so a tab exported again replaces all its earlier records and a
+replayed micro-batch rewrites the same partitions. The tabs of a workbook may come in one file or
+in a file each, together or apart; a tab stays as it is until it is exported again. Every ingested
+tab also gets one marker row in its table (``_row_idx`` NULL) so that a tab that now yields no
+records still replaces its old ones; readers skip markers.
 """
 
 from __future__ import annotations
@@ -24,10 +25,10 @@ ROW = "_row_idx"
 #: When a row's file was written, and its path.
 EXPORT = "_export"
 SUMMARY_SCHEMA = T.StructType([
-    T.StructField("tab", T.StringType()), T.StructField("target_table", T.StringType()),
+    T.StructField("target_table", T.StringType()),
     T.StructField("header_row", T.IntegerType()), T.StructField("start_col", T.IntegerType()),
     T.StructField("end_col", T.IntegerType()), T.StructField("records", T.LongType()),
-    T.StructField(ROW, T.IntegerType()), T.StructField("workbook", T.StringType()),
+    T.StructField("workbook", T.StringType()), T.StructField("tab", T.StringType()),
 ])
 
 
@@ -36,9 +37,8 @@ def _stored(schema: T.StructType) -> T.StructType:
                                                T.StructField("workbook", T.StringType())])
 
 
-def _replace_workbooks(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("workbook")
-     .parquet(path))
+def _replace(df: DataFrame, path: str, *parts: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def _markers(workbooks: DataFrame, schema: T.StructType) -> DataFrame:
@@ -47,10 +47,18 @@ def _markers(workbooks: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def newest_exports(rows: DataFrame) -> DataFrame:
-    """The rows of every workbook's newest file, where several exports of it arrive together."""
-    newest = rows.groupBy(F.col("workbook").alias("_workbook")).agg(F.max(EXPORT).alias("_newest"))
-    same = F.col("workbook").eqNullSafe(F.col("_workbook")) & (F.col(EXPORT) == F.col("_newest"))
-    return rows.join(newest, same).drop("_workbook", "_newest", EXPORT)
+    """The rows of every tab's newest file, where several exports of it arrive together.
+
+    Exports of one tab start at the same row. Files that start at different rows are pieces of one export, of which
+    the newest alone would lose rows, so they fail, naming the workbook and tab.
+    """
+    files = rows.groupBy("workbook", "tab", EXPORT).agg(F.min("row_idx").alias("first"))
+    pieces = F.raise_error(F.format_string("tab '%s' of workbook '%s' is split over several files", "tab", "workbook"))
+    newest = files.groupBy("workbook", "tab").agg(F.max(EXPORT).alias("newest"), F.min("first").alias("lowest"), F.max("first").alias("highest")) \
+        .select(F.col("workbook").alias("_workbook"), F.col("tab").alias("_tab"),
+                F.when(F.col("lowest") == F.col("highest"), F.col("newest")).otherwise(pieces).alias("_newest"))
+    same = F.col("workbook").eqNullSafe(F.col("_workbook")) & F.col("tab").eqNullSafe(F.col("_tab")) & (F.col(EXPORT) == F.col("_newest"))
+    return rows.join(newest, same).drop("_workbook", "_tab", "_newest", EXPORT)
 
 
 class WorkbookTables:
@@ -64,18 +72,16 @@ class WorkbookTables:
         return os.path.join(self.root, name)
 
     def ingest(self, batch: DataFrame) -> None:
-        """Ingest the workbooks of one batch, replacing everything earlier exports of them loaded."""
+        """Ingest the tabs of one batch, replacing everything earlier exports of them loaded."""
         ranges, records = sheet_records(batch)
         ranges.count()  # validates every tab of the batch before anything is replaced
-        workbooks = batch.select("workbook").distinct()
         for tab, _, table, schema in SHEET_SPECS:
             typed = conform_records(records.where(F.col("tab") == tab), schema,
                                     keep=["workbook", F.col("row_idx").alias(ROW)])
             rows = typed.select(*schema.fieldNames(), ROW, "workbook")
-            _replace_workbooks(rows.unionByName(_markers(workbooks, _stored(schema))), self.path(table))
-        summary = ingest_summary(ranges, records).withColumn(ROW, F.lit(0))
-        _replace_workbooks(summary.select(*SUMMARY_SCHEMA.fieldNames()).unionByName(
-            _markers(workbooks, SUMMARY_SCHEMA)), self.path("ingest_summary"))
+            workbooks = batch.where(F.col("tab") == tab).select("workbook").distinct()
+            _replace(rows.unionByName(_markers(workbooks, _stored(schema))), self.path(table), "workbook")
+        _replace(ingest_summary(ranges, records), self.path("ingest_summary"), "workbook", "tab")
 
     def table(self, name: str) -> DataFrame:
         """A typed table with its declared columns, as one batch ingest of all workbooks writes it."""
@@ -85,13 +91,12 @@ class WorkbookTables:
 
     def summary(self) -> DataFrame:
         """One row per workbook and configured tab with its header bounds and record count."""
-        return (self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("ingest_summary"))
-                .where(F.col(ROW).isNotNull()).select(*SUMMARY_COLUMNS))
+        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("ingest_summary")).select(*SUMMARY_COLUMNS)
 
 
 def start_sheet_stream(spark: SparkSession, source: str, tables: WorkbookTables, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True):
-    """Ingest a folder of exported workbooks (Parquet grids, a workbook's tabs in one file) as a stream."""
+    """Ingest a folder of exported workbooks (Parquet grids, each tab whole in one file) as a stream."""
     reader = spark.readStream.schema(TABLE_SCHEMAS["sheet_rows"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -49,6 +49,37 @@ def test_newest_export_of_a_workbook_is_loaded_once(spark):
     assert [r.id for r in stored.table("sheets_users").collect()] == [3]
 
 
+def _export(spark, folder, *tabs):
+    """One file with the given (tab, first row, rows) of a made-up workbook."""
+    rows = [("book", tab, first + k, [cell]) for tab, first, cells in tabs for k, cell in enumerate(cells)]
+    spark.createDataFrame(rows, "workbook string, tab string, row_idx int, cells array<string>").coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tabs_of_a_workbook_may_arrive_in_files_of_their_own(spark):
+    root = fresh_path(spark, "tabs-apart")
+    source, stored = os.path.join(root, "in"), WorkbookTables(spark, os.path.join(root, "tables"))
+
+    def arrive(*files):
+        for tabs in files:
+            _export(spark, source, *tabs)
+        start_sheet_stream(spark, source, stored, os.path.join(root, "cp")).awaitTermination()
+        return sorted(r.id for r in stored.table("sheets_users").collect()), sorted(r.account_id for r in stored.table("sheets_order_forms").collect())
+
+    assert arrive([("Users", 0, ["ID", "1", "2"])], [("Order Form", 0, ["Account ID", "7"])]) == ([1, 2], [7])
+    assert arrive([("Order Form", 0, ["Account ID", "8", "9"])]) == ([1, 2], [8, 9])
+    assert arrive([("Users", 0, ["ID"])]) == ([], [8, 9])
+    assert {(r.tab, r.records) for r in stored.summary().collect()} == {("Users", 0), ("Order Form", 2)}
+
+
+def test_a_tab_in_pieces_fails_instead_of_losing_rows(spark):
+    root = fresh_path(spark, "pieces")
+    _export(spark, os.path.join(root, "in"), ("Users", 2, ["2", "3"]))
+    _export(spark, os.path.join(root, "in"), ("Users", 0, ["ID", "1"]))
+    stored = WorkbookTables(spark, os.path.join(root, "tables"))
+    with pytest.raises(Exception, match="tab 'Users' of workbook 'book' is split over several files"):
+        start_sheet_stream(spark, os.path.join(root, "in"), stored, os.path.join(root, "cp")).awaitTermination()
+
+
 def test_forecast_starts_after_the_last_complete_month(spark):
     days = [datetime.date(2024, m, 10).isoformat() for m in range(1, 13)]
     tasks = [task(i, 7, 101, day, 20) for i, day in enumerate(days)] + [task(99, 7, 101, "2025-02-10", 0.5)]
