@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.months import BLANK, serial_to_date
 from tallybook.functions.tasks import truncate_to_month
+from tallybook.operators.joins import left_join_nullable
 from tallybook.operators.versions import current_tasks
 from tallybook.sources.tables import Tables
 
@@ -53,16 +54,17 @@ AUDITED_KEYS = [
 
 
 def key_uniqueness_audit(t: Tables) -> DataFrame:
-    """Key values occurring in more than one row, and whether those rows conflict."""
+    """Key values occurring in more than one row, and whether those rows conflict.
+
+    Repeated keys are found from the keys alone; only their rows are then read in full and compared."""
     parts = []
     for table, col in AUDITED_KEYS:
         df = t[table]
-        whole_row = F.struct(*[F.col(c) for c in df.columns])
+        repeated = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).count().where("count > 1")
         parts.append(
-            df.where(F.col(col).isNotNull())
-            .groupBy(F.col(col).cast("bigint").alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct(whole_row).alias("_versions"))
-            .where(F.col("occurrences") > 1)
+            df.join(repeated, F.col(col) == F.col("_key"))
+            .groupBy(F.col("_key").cast("bigint").alias("key_value"), F.col("count").alias("occurrences"))
+            .agg(F.count_distinct(F.struct(*df.columns)).alias("_versions"))
             .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "key_value", "occurrences",
                     (F.col("_versions") > 1).alias("conflicting")))
     out = parts[0]
@@ -80,19 +82,17 @@ TASK_REFERENCES = [
 
 
 def orphan_task_references(t: Tables) -> DataFrame:
-    """Task references that point at nothing, found with one anti join of all references
-    against the union of all referenced ids."""
-    tasks = current_tasks(t.project_tasks)
-    refs = F.array(*[
-        F.struct(F.lit(col).alias("column_name"), F.lit(table).alias("target"),
-                 (F.when(F.col("foreign_key_type") == "task_list_response", F.col(col)) if col == "foreign_key"
-                  else F.col(col)).cast("bigint").alias("missing_value"))
-        for col, table in TASK_REFERENCES
-    ])
-    long = tasks.select(F.col("id").alias("task_id"), F.inline(refs)).where(F.col("missing_value").isNotNull())
-    targets = None
-    for table in sorted({tb for _, tb in TASK_REFERENCES}):
-        ids = t[table].select(F.lit(table).alias("target"), F.col("id").cast("bigint").alias("missing_value"))
-        targets = ids if targets is None else targets.unionByName(ids)
-    return long.join(targets.distinct(), ["target", "missing_value"], "left_anti").select(
-        "task_id", "column_name", "missing_value")
+    """Task references that point at nothing.
+
+    Every task stays one row while its references are looked up in turn, so small targets are broadcast without moving
+    the tasks, and only missing references become rows."""
+    tasks = current_tasks(t.project_tasks).select(
+        F.col("id").alias("task_id"),
+        *[(F.when(F.col("foreign_key_type") == "task_list_response", F.col(c)) if c == "foreign_key" else F.col(c))
+          .cast("bigint").alias(c) for c, _ in TASK_REFERENCES])
+    for c, table in TASK_REFERENCES:
+        ids = t[table].where(F.col("id").isNotNull()).select(F.col("id").cast("bigint").alias(f"_found_{c}")).distinct()
+        tasks = left_join_nullable(tasks, ids, c, f"_found_{c}", "task_id")
+    missing = F.array(*[F.when(F.col(c).isNotNull() & F.col(f"_found_{c}").isNull(),
+                               F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing_value"))) for c, _ in TASK_REFERENCES])
+    return tasks.select("task_id", F.inline(F.array_compact(missing)))

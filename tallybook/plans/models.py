@@ -48,15 +48,18 @@ def task_hours_model(t: Tables, holdout_mod: int = 10, min_support: int = 30, fo
     validation: each candidate is fitted on the training tasks outside one hash fold and scored
     on that fold, and the best is refitted on all training tasks. Tasks whose id is divisible by
     ``holdout_mod`` are never trained on and are flagged. Every median is exact, computed from a
-    value histogram, so no group is gathered in one place.
+    value histogram, so no group is gathered in one place. The tasks are reduced to these few columns
+    once and kept for all fits.
     """
+    ensure_checkpoint_dir(t.project_tasks.sparkSession)
     users = t.sheets_users.groupBy(F.col("id").alias("assigned_to_user_id")).agg(
         F.min("user_type").alias("assignee_user_type"))
     tasks = (current_tasks(t.project_tasks)
              .select("id", "task_type_id", "foreign_key_type", "account_id", "project_id", "assigned_to_user_id",
                      "hours")
              .join(users, "assigned_to_user_id", "left")
-             .withColumn("is_holdout", F.pmod(F.col("id"), F.lit(holdout_mod)) == 0))
+             .withColumn("is_holdout", F.pmod(F.col("id"), F.lit(holdout_mod)) == 0)
+             .checkpoint())
     train = tasks.where(~F.col("is_holdout") & F.col("hours").isNotNull())
     in_fold = F.pmod(F.xxhash64("id"), F.lit(folds)) == 0
     fit, check = train.where(~in_fold), train.where(in_fold)

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybook.plans.billing import BILLING_REPORT_SQL, REPORT_COLUMNS, billing_report
-from tallybook.schemas import REVENUE, SUM_HOURS
+from tallybook.operators.tasks import account_filter, after_cutoff, attach_category, keep_billable_done
+from tallybook.plans.billing import BILLING_REPORT_SQL, REPORT_COLUMNS, billing_report_from
+from tallybook.plans.delivery import TASK_COLUMNS, attach_people, delivered_monthly, keep_billable
+from tallybook.plans.orders import orders_monthly
+from tallybook.schemas import DEFAULT_ACCOUNTS, DEFAULT_CUTOFF, REVENUE, SUM_HOURS
+from tallybook.session import ensure_checkpoint_dir
 from tallybook.sources.tables import Tables
 
 
@@ -35,13 +39,31 @@ def _group_sums(report: DataFrame, suffix: str) -> DataFrame:
         *[F.sum(c).alias(f"{c}{suffix}") for c in RESTATED_SUMS])
 
 
+def delivered_at_both_times(t: Tables, as_of: str) -> DataFrame:
+    """Monthly delivered work of the billed accounts twice: ``known`` as ``before``, from the versions updated before
+    ``as_of``, and as ``now``, from all.
+
+    A version that was the latest at both times goes through the joins once and is counted for both at the end.
+    """
+    versions = t.project_tasks.select(*TASK_COLUMNS, "updated_at")
+    early = F.col("updated_at") < F.lit(as_of).cast("timestamp_ntz")
+    newest = versions.groupBy(F.col("id").alias("_id")).agg(
+        F.max("updated_at").alias("_now"), F.max(F.when(early, F.col("updated_at"))).alias("_before"))
+    billed = versions.where(account_filter(DEFAULT_ACCOUNTS) & after_cutoff(DEFAULT_CUTOFF)).dropDuplicates(["id", "updated_at"])
+    times = F.array_compact(F.array(*[F.when(F.col("updated_at") == F.col(f"_{k}"), F.lit(k)) for k in ("before", "now")]))
+    tasks = keep_billable_done(billed).join(newest, F.col("id") == F.col("_id")).withColumn("_times", times).where(F.size("_times") > 0)
+    work = attach_people(attach_category(keep_billable(tasks.drop("_id", "_now", "_before"), t), t.task_type_categories), t)
+    return delivered_monthly(work.withColumn("known", F.explode("_times")).withColumnRenamed("id", "task_id"), "task_type_category", "known")
+
+
 def billing_restatement(t: Tables, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
     """Per account, month and lower-cased work type, how the report changes between what was
     known before ``as_of`` (task versions updated earlier) and everything known now. Groups
     whose sums are all equal are left out; a missing side counts as zero."""
-    known = t.project_tasks.where(F.col("updated_at") < F.lit(as_of).cast("timestamp_ntz"))
-    before = _group_sums(billing_report(t.with_tables(project_tasks=known), stage_name=None), "_a")
-    after = _group_sums(billing_report(t, stage_name=None), "_b")
+    ensure_checkpoint_dir(t.project_tasks.sparkSession)
+    delivered, ordered = delivered_at_both_times(t, as_of).checkpoint(), orders_monthly(t.sheets_order_forms)
+    before, after = (_group_sums(billing_report_from(ordered, delivered.where(F.col("known") == k)), suffix)
+                     for k, suffix in (("before", "_a"), ("now", "_b")))
     keys = ["account_id", "month", "task_type"]
     j = before.join(after, [before[k].eqNullSafe(after[k]) for k in keys], "full")
     j = j.select(*[F.coalesce(before[k], after[k]).alias(k) for k in keys],
