@@ -11,6 +11,7 @@ A byte is removed if it lies in a 50-byte string that also starts in a document
    second level of names is needed at this depth.
 3. *Remaining suffixes.* What is left is merged: runs of strings go, with their text, to where every equal string
    must go too (by the smallest hash of their 8-byte parts), are sorted there, and neighbours are compared in full.
+   Strings around a phrase that much of the corpus holds all meet in one place, so they are compared a share at a time.
 
 Texts are packed into chunks of documents; chunks send each tuple and each string once, a string with its smallest id,
 so a passage with very many copies costs one entry a chunk. Copies within a chunk follow the one that was sent. ``chunk_bytes`` and ``bucket_bytes`` should grow with the corpus, as every chunk writes to every bucket.
@@ -34,6 +35,10 @@ from tallybook.session import fresh_path
 LENGTH, PERIOD, TUPLE, PART = 50, 31, 20, 8
 #: Every difference modulo 31 occurs between two of these.
 COVER = (1, 5, 11, 24, 25, 27)
+#: Chunks that are read at once from the packed texts, so that memory does not grow with the files.
+GROUP_CHUNKS = 8
+#: Strings that are compared at once where equal strings meet. Others wait as plain text, at a few bytes each.
+STRINGS_AT_ONCE = 1 << 20
 #: Bits of a tuple's hash that are sorted. A chance match only leaves a string for the full comparison.
 NAME_BITS = 40
 
@@ -88,6 +93,28 @@ def _equal_strings(loads: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.nd
     return order, np.flatnonzero(differs)
 
 
+def _held_before(text: np.ndarray, ends: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Which strings also occur under a smaller id. The text holds runs of strings, one after the other; ``ends`` counts
+    the strings up to the end of each run, and ``owner`` is the run's id."""
+    total, loads = int(ends[-1]), _loads(text)
+    shares = -(-total // STRINGS_AT_ONCE)
+    share, out = np.zeros(total, np.uint16 if shares < 1 << 16 else np.uint32), np.zeros(total, bool)
+    if shares > 1:
+        for a in range(0, total, STRINGS_AT_ONCE):
+            number = np.arange(a, min(a + STRINGS_AT_ONCE, total))
+            at = number + (LENGTH - 1) * np.searchsorted(ends, number, side="right")
+            share[a:a + len(at)] = _mixed(*(loads[at + k] for k in (0, 14, 28, LENGTH - 8))) % np.uint64(shares)
+    for k in range(shares):
+        number = np.flatnonzero(share == k)
+        if len(number):
+            run = np.searchsorted(ends, number, side="right")
+            order, firsts = _equal_strings(loads, number + (LENGTH - 1) * run)
+            ids = owner[run[order]]
+            least = np.minimum.reduceat(ids, firsts)
+            out[number[order]] = ids > np.repeat(least, np.diff(firsts, append=len(order)))
+    return out
+
+
 class Chunk:
     """The documents of one row of packed text."""
 
@@ -177,7 +204,8 @@ def _packed(docs: DataFrame, id_col: str, text_col: str, chunk_bytes: int) -> Da
 
     rows = docs.select(F.col(id_col).cast("long"), F.encode(whole_text(text_col), "UTF-8"))
     path = fresh_path(docs.sparkSession, "packed-texts")
-    map_batches(rows, pack, "chunk bigint, ids binary, sizes binary, text binary, size bigint").write.parquet(path)
+    map_batches(rows, pack, "chunk bigint, ids binary, sizes binary, text binary, size bigint") \
+        .write.option("parquet.block.row.count.limit", GROUP_CHUNKS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -257,24 +285,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _by_bucket(_rows(batches)):
             parts = [_unpack(r["value"]) for r in rows]
-            text = np.concatenate([*(p[3] for p in parts), np.zeros(64, np.uint8)])
-            starts = np.concatenate([np.cumsum(p[0], dtype=np.int64) for p in parts])
-            number = np.concatenate([p[1] for p in parts]).astype(np.int64)
-            owner = np.repeat(np.concatenate([np.cumsum(p[2], dtype=np.int64) for p in parts]), number)
-            at = _spread(np.cumsum(number + LENGTH - 1) - (number + LENGTH - 1), number)
-            order, firsts = _equal_strings(_loads(text), at)
-            least = np.minimum.reduceat(owner[order], firsts)
-            gone = np.zeros(len(order), bool)
-            gone[order] = owner[order] > np.repeat(least, np.diff([*firsts, len(order)]))
-            place = _spread(starts, number)
-            where = np.repeat(np.repeat(np.arange(len(rows)), [len(p[0]) for p in parts]), number)[gone]
-            place = place[gone]
-            edges = np.searchsorted(where, np.arange(len(rows) + 1))
-            values = []
-            for i, j in zip(edges[:-1], edges[1:]):
-                own = np.sort(place[i:j])
+            text = np.concatenate([*(p.pop() for p in parts), np.zeros(64, np.uint8)])
+            owner = np.concatenate([np.cumsum(p[2], dtype=np.int64) for p in parts])
+            gone = _held_before(text, np.cumsum(np.concatenate([p[1] for p in parts]), dtype=np.int64), owner)
+            values, done = [], 0
+            for starts, number, _ in parts:
+                place = _spread(np.cumsum(starts, dtype=np.int64), number.astype(np.int64))
+                own = np.sort(place[gone[done:done + len(place)]])
+                done += len(place)
                 heads = np.flatnonzero(np.diff(own, prepend=-9) != 1)
-                values.append(_pack(own[heads].astype(np.int64), np.diff([*heads, len(own)]).astype(np.int32)))
+                values.append(_pack(own[heads].astype(np.int64), np.diff(heads, append=len(own)).astype(np.int32)))
             yield _batch({"bucket": [r["bucket"] for r in rows], "chunk": [r["chunk"] for r in rows], "value": values}, ("value",))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

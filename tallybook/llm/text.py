@@ -15,8 +15,8 @@ from tallybook.session import fresh_path
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Rows per Arrow batch, so that a batch of long texts stays small in a Python worker.
-BATCH_ROWS = 1000
+#: Rows and bytes per Arrow batch, so that a batch of long texts stays small in a Python worker.
+BATCH_ROWS, BATCH_BYTES = 1000, 8 << 20
 
 
 def whole_text(col: str | Column) -> Column:
@@ -51,6 +51,7 @@ def map_batches(df: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterat
         yield from task(batches)
 
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df.mapInArrow(run, schema)
 
 

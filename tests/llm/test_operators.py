@@ -3,15 +3,19 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 import zstandard
 from pyspark.sql import functions as F
 
 from tallybook.llm import bpe, chat, exact_dedup, language, masked_lm, mixing, quality_model, quality_rules, simhash, substring_dedup
+from tallybook.llm.text import BATCH_BYTES, map_batches
 
 PASSAGE = "one passage of well over fifty bytes that several documents hold in full"
 #: Made up for the tests: null, empty, blank and repeated texts, copies, near copies and shared passages.
@@ -84,6 +88,41 @@ def test_chunks_send_each_string_once():
     assert number.sum() == len(text) - 49 and starts.min() == 29 * len(text)  # from the smallest id
 
 
+def test_strings_around_a_common_phrase_are_compared_in_bounded_memory(monkeypatch):
+    # Made-up runs that all hold one phrase: every second one is a copy of the run before it, under a greater id.
+    rng, runs, size = np.random.default_rng(5), 40_000, 99
+    text = rng.integers(97, 123, (runs, size), np.uint8)
+    text[:, 30:60] = np.frombuffer(b"a phrase that is on every page", np.uint8)
+    text[1::2] = text[::2]
+    flat, ends = np.append(text.ravel(), np.zeros(64, np.uint8)), np.arange(1, runs + 1) * (size - 49)
+    peaks = []
+    for most in (1 << 30, 100_000):
+        monkeypatch.setattr(substring_dedup, "STRINGS_AT_ONCE", most)
+        tracemalloc.start()
+        gone = substring_dedup._held_before(flat, ends, np.arange(runs))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert (gone.reshape(runs, -1) == (np.arange(runs) % 2 == 1)[:, None]).all()
+    assert peaks[1] < peaks[0] / 5
+
+
+def test_packed_texts_are_read_a_few_at_a_time(spark):
+    rows = spark.range(0, 100, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text"))
+    files = substring_dedup._packed(rows, "doc_id", "text", chunk_bytes=100).inputFiles()
+    groups = [f.row_group(k).num_rows for f in (pq.ParquetFile(name.removeprefix("file://")).metadata for name in files) for k in range(f.num_row_groups)]
+    assert sum(groups) == 100 and max(groups) <= 2 * substring_dedup.GROUP_CHUNKS
+
+
+def test_batches_of_long_texts_are_bounded_by_bytes(spark):
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes]), pa.array([b.num_rows])], ["size", "n"])
+
+    long_texts = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("0123456789"), 40_000).alias("text"))
+    largest, n = map_batches(long_texts, sizes, "size bigint, n bigint").agg(F.max("size"), F.sum("n")).first()
+    assert n == 100 and largest < BATCH_BYTES + 500_000
+
+
 def test_difference_cover_holds_every_difference():
     assert {(a - b) % substring_dedup.PERIOD for a in substring_dedup.COVER for b in substring_dedup.COVER} == set(range(31))
 
