@@ -1,12 +1,11 @@
 """Continuous spreadsheet ingest: workbooks exported into a folder are loaded as they land.
 
-The typed tables are stored partitioned by workbook, the summary by workbook and tab. Each
-micro-batch ingests its tabs exactly as the batch ingest does and replaces their partitions with
-a dynamic partition overwrite, so a tab exported again replaces all its earlier records and a
-replayed micro-batch rewrites the same partitions. The tabs of a workbook may come in one file or
-in a file each, together or apart; a tab stays as it is until it is exported again. Every ingested
-tab also gets one marker row in its table (``_row_idx`` NULL) so that a tab that now yields no
-records still replaces its old ones; readers skip markers.
+Each micro-batch ingests its tabs exactly as the batch ingest does and writes their records to a folder of its own in
+every table, so the number of files depends on the data and not on the number of workbooks. The records of a tab are
+those of the latest batch that brought it: a tab exported again replaces all its earlier records, and a replayed
+micro-batch rewrites only its own folders. The tabs of a workbook may come in one file or in a file each, together or
+apart; a tab stays as it is until it is exported again. Every ingested tab also gets one marker row in its table
+(``_row_idx`` NULL) so that a tab that now yields no records still replaces its old ones; readers skip markers.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import types as T
 from tallybook.operators.sheets import conform_records
 from tallybook.plans.ingest import SUMMARY_COLUMNS, ingest_summary, sheet_records
 from tallybook.schemas import SHEET_SPECS, TABLE_SCHEMAS
+from tallybook.streaming.upsert import BATCH, read_batches, write_batch
 
 ROW = "_row_idx"
 #: When a row's file was written, and its path.
@@ -37,8 +37,13 @@ def _stored(schema: T.StructType) -> T.StructType:
                                                T.StructField("workbook", T.StringType())])
 
 
-def _replace(df: DataFrame, path: str, *parts: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+def _latest(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows that the latest batch brought for each key."""
+    newest = rows.groupBy(*(F.col(k).alias(f"_{k}") for k in key)).agg(F.max(BATCH).alias("_newest"))
+    same = F.col(BATCH) == F.col("_newest")
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return rows.join(newest, same, "left_semi")
 
 
 def _markers(workbooks: DataFrame, schema: T.StructType) -> DataFrame:
@@ -62,7 +67,10 @@ def newest_exports(rows: DataFrame) -> DataFrame:
 
 
 class WorkbookTables:
-    """The typed tables and ingest summary of continuously exported workbooks, under ``root``."""
+    """The typed tables and ingest summary of continuously exported workbooks, under ``root``.
+
+    Batches are numbered by their stream, so each set of tables belongs to one checkpoint.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -71,8 +79,9 @@ class WorkbookTables:
         """Folder of one stored table."""
         return os.path.join(self.root, name)
 
-    def ingest(self, batch: DataFrame) -> None:
-        """Ingest the tabs of one batch, replacing everything earlier exports of them loaded."""
+    def ingest(self, batch: DataFrame, batch_id: int) -> None:
+        """Ingest the tabs of one batch, replacing everything earlier exports of them loaded. Later batches have greater
+        numbers."""
         ranges, records = sheet_records(batch)
         ranges.count()  # validates every tab of the batch before anything is replaced
         for tab, _, table, schema in SHEET_SPECS:
@@ -80,18 +89,18 @@ class WorkbookTables:
                                     keep=["workbook", F.col("row_idx").alias(ROW)])
             rows = typed.select(*schema.fieldNames(), ROW, "workbook")
             workbooks = batch.where(F.col("tab") == tab).select("workbook").distinct()
-            _replace(rows.unionByName(_markers(workbooks, _stored(schema))), self.path(table), "workbook")
-        _replace(ingest_summary(ranges, records), self.path("ingest_summary"), "workbook", "tab")
+            write_batch(rows.unionByName(_markers(workbooks, _stored(schema))), self.path(table), batch_id)
+        write_batch(ingest_summary(ranges, records), self.path("ingest_summary"), batch_id)
 
     def table(self, name: str) -> DataFrame:
         """A typed table with its declared columns, as one batch ingest of all workbooks writes it."""
         schema = TABLE_SCHEMAS[name]
-        return (self.spark.read.schema(_stored(schema)).parquet(self.path(name))
+        return (_latest(read_batches(self.spark, self.path(name), _stored(schema)), "workbook")
                 .where(F.col(ROW).isNotNull()).select(*schema.fieldNames()))
 
     def summary(self) -> DataFrame:
         """One row per workbook and configured tab with its header bounds and record count."""
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(self.path("ingest_summary")).select(*SUMMARY_COLUMNS)
+        return _latest(read_batches(self.spark, self.path("ingest_summary"), SUMMARY_SCHEMA), "workbook", "tab").select(*SUMMARY_COLUMNS)
 
 
 def start_sheet_stream(spark: SparkSession, source: str, tables: WorkbookTables, checkpoint: str,
@@ -102,6 +111,6 @@ def start_sheet_stream(spark: SparkSession, source: str, tables: WorkbookTables,
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     written = F.struct("_metadata.file_modification_time", "_metadata.file_path")
     writer = (reader.parquet(source).withColumn(EXPORT, written).writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, _id: tables.ingest(newest_exports(df))))
+              .foreachBatch(lambda df, batch_id: tables.ingest(newest_exports(df), batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

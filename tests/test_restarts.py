@@ -71,6 +71,20 @@ def test_tabs_of_a_workbook_may_arrive_in_files_of_their_own(spark):
     assert {(r.tab, r.records) for r in stored.summary().collect()} == {("Users", 0), ("Order Form", 2)}
 
 
+def test_many_workbooks_do_not_need_a_folder_each(spark):
+    # Made-up workbooks; the second arrival exports some of them again, with other records.
+    root = fresh_path(spark, "many-workbooks")
+    source, stored = os.path.join(root, "in"), WorkbookTables(spark, os.path.join(root, "tables"))
+    for books, user in ((60, 1), (20, 2)):
+        rows = [(f"book {b}", tab, k, [cell]) for b in range(books) for tab, cells in (("Users", ["ID", str(user)]), ("Order Form", ["Account ID"]))
+                for k, cell in enumerate(cells)]
+        spark.createDataFrame(rows, "workbook string, tab string, row_idx int, cells array<string>").coalesce(1).write.mode("append").parquet(source)
+        start_sheet_stream(spark, source, stored, os.path.join(root, "cp")).awaitTermination()
+    assert sorted(r.id for r in stored.table("sheets_users").collect()) == [1] * 40 + [2] * 20
+    for name in ("sheets_users", "sheets_order_forms", "ingest_summary"):
+        assert len([f for f in os.listdir(stored.path(name)) if f[0] != "." and f != "_SUCCESS"]) == 2
+
+
 def test_a_tab_in_pieces_fails_instead_of_losing_rows(spark):
     root = fresh_path(spark, "pieces")
     _export(spark, os.path.join(root, "in"), ("Users", 2, ["2", "3"]))
