@@ -33,8 +33,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text statistics and the verdict of the quality rules for every document."""
-    return rules.apply_quality_rules(documents(spark, data_dir))
+    """Text statistics, the verdict of the quality rules, and a digest of the text without boilerplate for every document."""
+    return rules.apply_quality_rules(documents(spark, data_dir)).withColumn("clean_sha256", F.sha2("clean_text", 256)).drop("clean_text")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -182,6 +182,19 @@ def test_lines_common_on_a_host_reject_depleted_documents(spark):
     assert {i for i, r in found.items() if r["kept"]} == {100, 101}
 
 
+def test_common_lines_are_cut_and_the_rest_is_judged(spark):
+    menu = " ".join(f"menu{k}" for k in range(20))
+    own = {i: [" ".join(f"own{i}x{k}" for k in range(a, a + 20)) for a in (0, 20, 40)] for i in range(12)}
+    own[8] = own[8][:2]  # with the menu it has 60 words, without it 40
+    own[9] = [line + " # # #" for line in own[9]]
+    own[10] = own[10] + ["reply"] * 3
+    own[11] = [line.replace("own", "overlongword") for line in own[11]]
+    rows = [(i, "\n".join([f" {menu.upper()}", lines[0], "", *lines[1:], menu]), "a") for i, lines in own.items()]
+    found = by_id(quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")))
+    assert {i: r["clean_text"] for i, r in found.items()} == {i: "\n".join([x[0], "", *x[1:]]) for i, x in own.items()}
+    assert not any(r["base_failed"] for r in found.values()) and {i for i, r in found.items() if r["kept"]} == set(range(8))
+
+
 def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
     menu, phrase = " ".join(f"menu{k}" for k in range(60)), " ".join(f"phrase{k}" for k in range(60))
 
