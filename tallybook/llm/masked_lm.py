@@ -91,27 +91,34 @@ def log_probabilities(network: Network, codes: np.ndarray, places: np.ndarray) -
 def train(network: Network, codes: np.ndarray, places: np.ndarray, rate: float, batch: int = 512) -> None:
     """Plain gradient steps over the places, in order."""
     embed, bias, output, output_bias = network.weights
-    neighbours, units = _neighbours(), np.arange(HIDDEN)
+    rows = embed.reshape(-1, HIDDEN)  # one row for each neighbour and class
+    # Gradients are added to their rows two units at a time, as the parts of complex numbers.
+    pairs = embed.reshape(-1).view(np.complex64)
+    cells = np.arange(len(pairs)).reshape(len(rows), -1)
+    seen = np.stack([codes[places + k] + np.intp(i * CLASSES) for i, k in enumerate(_neighbours())])
+    own = codes[places].astype(np.intp)
     for a in range(0, len(places), batch):
-        at = places[a:a + batch]
-        seen = [codes[at + k].astype(np.intp) for k in neighbours]
-        hidden = np.tile(bias, (len(at), 1))
-        for table, s in zip(embed, seen):
-            hidden += np.take(table, s, axis=0, mode="clip")
+        near, target = seen[:, a:a + batch], own[a:a + batch]
+        step, ones = np.float32(rate / len(target)), np.ones(len(target), np.float32)
+        hidden = np.tile(bias, (len(target), 1))
+        for s in near:
+            hidden += rows.take(s, axis=0, mode="clip")
         np.tanh(hidden, out=hidden)
-        error = output.T @ hidden.T  # one row a class
-        error += output_bias[:, None]
-        error -= error.max(axis=0)
+        # The output bias is a factor of each class's odds, so the error is kept without it until the sums are small.
+        odds = np.exp(output_bias)
+        error = hidden @ output
+        if HIDDEN * np.abs(output).max() > 80:  # else no exponential can leave the range of its type
+            error -= error.max(axis=1, keepdims=True)
         np.exp(error, out=error)
-        error *= rate / len(at) / error.sum(axis=0)
-        error[codes[at], np.arange(len(at))] -= rate / len(at)
-        back = (output @ error).T * (1 - hidden * hidden)
-        output -= (error @ hidden).T
-        output_bias -= error.sum(axis=1)
-        bias -= back.sum(axis=0)
-        back = back.astype(float).ravel()
-        for table, s in zip(embed, seen):
-            table -= np.bincount((s[:, None] * HIDDEN + units).ravel(), back, table.size).reshape(table.shape)
+        error *= (step / (error @ odds))[:, None]
+        error[np.arange(len(target)), target] -= step / odds[target]
+        back = error @ (output * odds).T
+        back *= hidden * hidden - 1
+        output -= (hidden.T @ error) * odds
+        output_bias -= (ones @ error) * odds
+        bias += ones @ back
+        for s in near:
+            np.add.at(pairs, cells.take(s, axis=0, mode="clip").ravel(), back.view(np.complex64).ravel())
 
 
 def places_of_round(places: np.ndarray, owner: np.ndarray, turn: int, rounds: int) -> np.ndarray:

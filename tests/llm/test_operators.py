@@ -298,6 +298,29 @@ def test_masked_network_learns_from_every_character(docs, empty):
     assert sorted(np.concatenate(taken)) == list(range(58))
 
 
+@pytest.mark.parametrize("spread", [0.5, 6])  # wide enough for exponentials to leave the range of their type
+def test_training_follows_the_gradient(spread):
+    rng = np.random.default_rng(3)
+    codes, places = rng.integers(0, masked_lm.CLASSES, 60).astype(np.uint8), np.arange(4, 56)
+    start = [w.astype(np.float32) for w in (rng.normal(0, 0.5, s) for s in masked_lm.SHAPES)]
+    start[2] *= np.float32(spread / 0.5)
+    after = masked_lm.Network({}, [w.copy() for w in start])
+    masked_lm.train(after, codes, places, 0.1)
+
+    def mean_log(weights):
+        embed, bias, output, output_bias = weights
+        logits = np.tanh(sum(t[codes[places + k]] for t, k in zip(embed, (-4, -3, -2, -1, 1, 2, 3, 4))) + bias) @ output + output_bias
+        return np.mean(logits[np.arange(len(places)), codes[places]] - np.log(np.exp(logits).sum(axis=1)))
+
+    for part, weights in enumerate(start):
+        for at in rng.integers(0, weights.size, 20):
+            up, down = ([w.astype(float) for w in start] for _ in range(2))
+            up[part].flat[at] += 1e-4
+            down[part].flat[at] -= 1e-4
+            slope = (mean_log(up) - mean_log(down)) / 2e-4
+            assert abs((after.weights[part].flat[at] - weights.flat[at]) - 0.1 * slope) < 1e-5
+
+
 def test_quality_statistics_keep_all_columns(spark):
     # Column names made up to clash with those that the statistics need on the way.
     rows = spark.createDataFrame([(1, "a b\nc", 7, 8, 9), (2, None, 7, 8, 9)], "doc_id bigint, text string, _words int, _lines int, _statistics int")
