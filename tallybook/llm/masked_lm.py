@@ -23,7 +23,8 @@ from tallybook.llm.text import map_batches, text_groups
 SIDE = 4  # characters seen on each side
 HIDDEN = 16
 CLASSES = 64
-BLOCK = 4096  # places worked on at once, so that a block stays in the processor's cache
+BLOCK = 1024  # places worked on at once, so that a block stays in the processor's cache
+LOG2E = np.float32(np.log2(np.e))  # powers of two take half the time of powers of e
 
 #: Shapes of the weights: one embedding for each neighbouring place, hidden bias, output, output bias.
 SHAPES = ((2 * SIDE, CLASSES, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -70,22 +71,22 @@ def log_probabilities(network: Network, codes: np.ndarray, places: np.ndarray) -
     # Neighbours are looked up in pairs, whose embeddings are added once beforehand.
     pairs = [(embed[k][:, None] + embed[k + 1][None]).reshape(-1, HIDDEN) for k in range(0, 2 * SIDE, 2)]
     pairs[0] += bias
-    offsets = _neighbours()[::2]
-    joint = codes[:-1].astype(np.int32) * CLASSES + codes[1:]
-    out, ones = np.empty(len(places), np.float32), np.ones(CLASSES, np.float32)
-    hidden, part, logits = (np.empty((BLOCK, width), np.float32) for width in (HIDDEN, HIDDEN, CLASSES))
-    for a in range(0, len(places), BLOCK):
-        at = places[a:a + BLOCK]
-        h, p, z = hidden[:len(at)], part[:len(at)], logits[:len(at)]
-        np.take(pairs[0], joint[at + offsets[0]], axis=0, out=h, mode="clip")
-        for table, offset in zip(pairs[1:], offsets[1:]):
-            np.take(table, joint[at + offset], axis=0, out=p, mode="clip")
-            h += p
-        np.matmul(np.tanh(h, out=h), output, out=z)
-        z += output_bias
-        own = z[np.arange(len(at)), codes[at]]
-        out[a:a + BLOCK] = own - np.log(np.exp(z, out=z) @ ones)
-    return out
+    joint = codes[:-1] * np.intp(CLASSES) + codes[1:]
+    # All places between the outer edges are worked out in order, edges within included, so that blocks are plain slices.
+    n = max(len(codes) - 2 * SIDE, 0)
+    out, odds, output = np.empty(n, np.float32), np.exp(output_bias), output * LOG2E
+    hidden, part, powers = (np.empty((BLOCK, width), np.float32) for width in (HIDDEN, HIDDEN, CLASSES))
+    starts = np.arange(BLOCK) * CLASSES
+    for a in range(0, n, BLOCK):
+        size = min(BLOCK, n - a)
+        own, h, p, z = codes[a + SIDE:a + SIDE + size], hidden[:size], part[:size], powers[:size]
+        first, *others = (joint[a + SIDE + k:a + SIDE + k + size] for k in _neighbours()[::2])
+        np.take(pairs[0], first, axis=0, out=h, mode="clip")
+        for table, near in zip(pairs[1:], others):
+            h += np.take(table, near, axis=0, out=p, mode="clip")
+        np.exp2(np.matmul(np.tanh(h, out=h), output, out=z), out=z)
+        out[a:a + size] = np.log(z.reshape(-1).take(starts[:size] + own)) + output_bias.take(own) - np.log(z @ odds)
+    return out[places - SIDE]
 
 
 def train(network: Network, codes: np.ndarray, places: np.ndarray, rate: float, batch: int = 512) -> None:
@@ -95,37 +96,38 @@ def train(network: Network, codes: np.ndarray, places: np.ndarray, rate: float,
     # Gradients are added to their rows two units at a time, as the parts of complex numbers.
     pairs = embed.reshape(-1).view(np.complex64)
     cells = np.arange(len(pairs)).reshape(len(rows), -1)
-    seen = np.stack([codes[places + k] + np.intp(i * CLASSES) for i, k in enumerate(_neighbours())])
-    own = codes[places].astype(np.intp)
+    seen = np.stack([codes[places + k] + np.int16(i * CLASSES) for i, k in enumerate(_neighbours())])
+    own, starts = codes[places].astype(np.intp), np.arange(batch) * CLASSES
     for a in range(0, len(places), batch):
-        near, target = seen[:, a:a + batch], own[a:a + batch]
+        near, target = seen[:, a:a + batch].astype(np.intp), own[a:a + batch]
         step, ones = np.float32(rate / len(target)), np.ones(len(target), np.float32)
-        hidden = np.tile(bias, (len(target), 1))
-        for s in near:
-            hidden += rows.take(s, axis=0, mode="clip")
+        hidden = np.add.reduce(rows.take(near, axis=0, mode="clip"), axis=0)
+        hidden += bias
         np.tanh(hidden, out=hidden)
         # The output bias is a factor of each class's odds, so the error is kept without it until the sums are small.
         odds = np.exp(output_bias)
-        error = hidden @ output
-        if HIDDEN * np.abs(output).max() > 80:  # else no exponential can leave the range of its type
+        error = hidden @ (output * LOG2E)
+        if np.abs(output).sum(axis=0).max() > 80:  # else no power can leave the range of its type
             error -= error.max(axis=1, keepdims=True)
-        np.exp(error, out=error)
+        np.exp2(error, out=error)
         error *= (step / (error @ odds))[:, None]
-        error[np.arange(len(target)), target] -= step / odds[target]
-        back = error @ (output * odds).T
+        error.reshape(-1)[starts[:len(target)] + target] -= (step / odds).take(target)
+        back = error @ (output * odds).T.copy()
         back *= hidden * hidden - 1
         output -= (hidden.T @ error) * odds
         output_bias -= (ones @ error) * odds
         bias += ones @ back
+        parts = back.view(np.complex64).reshape(-1)
         for s in near:
-            np.add.at(pairs, cells.take(s, axis=0, mode="clip").ravel(), back.view(np.complex64).ravel())
+            np.add.at(pairs, cells.take(s, axis=0, mode="clip").reshape(-1), parts)
 
 
 def places_of_round(places: np.ndarray, owner: np.ndarray, turn: int, rounds: int) -> np.ndarray:
     """Every ``rounds``-th place of each text, counted from the text's own start, in mixed order."""
     sizes = np.bincount(owner)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    return np.random.default_rng(turn).permutation(places[inside % rounds == turn])
+    taken = (sizes + rounds - 1 - turn) // rounds
+    first = np.cumsum(sizes) - sizes + turn - rounds * (np.cumsum(taken) - taken)
+    return np.random.default_rng(turn).permutation(places[np.arange(taken.sum()) * rounds + np.repeat(first, taken)])
 
 
 def learn_network(docs: DataFrame, text_col: str = "text", rounds: int = 3, rate: float = 1.0) -> Network:

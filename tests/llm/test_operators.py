@@ -321,6 +321,24 @@ def test_training_follows_the_gradient(spread):
             assert abs((after.weights[part].flat[at] - weights.flat[at]) - 0.1 * slope) < 1e-5
 
 
+def test_scores_are_those_of_the_network():
+    rng = np.random.default_rng(4)
+    # The widest weights that learning leaves, and texts shorter than the network sees.
+    weights = [rng.normal(0, 2, masked_lm.SHAPES[0]), rng.normal(0, 1, masked_lm.SHAPES[1]),
+               rng.choice([-4.0, 4.0], masked_lm.SHAPES[2]), rng.choice([-16.0, 16.0], masked_lm.SHAPES[3])]
+    network = masked_lm.Network({97 + k: k + 2 for k in range(26)}, [w.astype(np.float32) for w in weights])
+    texts = ["", "a", "bc?", "".join(map(chr, rng.integers(97, 123, 3000))), "", "xyz"]
+    codes, places, owner = network.classes(texts)
+    assert list(np.bincount(owner)) == [len(t) for t in texts]
+    embed, bias, output, output_bias = (w.astype(np.float32).astype(float) for w in weights)
+    hidden = np.tanh(sum(t[codes[places + k]] for t, k in zip(embed, (-4, -3, -2, -1, 1, 2, 3, 4))) + bias)
+    logits = hidden @ output + output_bias
+    top = logits.max(axis=1)
+    expected = logits[np.arange(len(places)), codes[places]] - top - np.log(np.exp(logits - top[:, None]).sum(axis=1))
+    assert np.abs(masked_lm.log_probabilities(network, codes, places) - expected).max() < 1e-3
+    assert len(masked_lm.log_probabilities(network, *network.classes([])[:2])) == len(masked_lm.log_probabilities(network, *network.classes([""])[:2])) == 0
+
+
 def test_quality_statistics_keep_all_columns(spark):
     # Column names made up to clash with those that the statistics need on the way.
     rows = spark.createDataFrame([(1, "a b\nc", 7, 8, 9), (2, None, 7, 8, 9)], "doc_id bigint, text string, _words int, _lines int, _statistics int")
